@@ -14,7 +14,11 @@ from cartlens.functions.money import cents, exact_revenue
 from cartlens.functions.time import week_start
 from cartlens.schema import CONVERSION_TYPES
 
-_ALL = Window.partitionBy()  # over a table of one row per day or week: tiny
+
+
+def _over_all() -> Window:
+    """Window over a whole table of one row per day or week: tiny, so one partition is fine."""
+    return Window.partitionBy()
 
 
 def _is(kind: str):
@@ -34,13 +38,13 @@ def total_revenue(ev: DataFrame) -> DataFrame:
 def daily_revenue(ev: DataFrame) -> DataFrame:
     """Revenue per local date with a purchase, and its mean over those dates."""
     daily = ev.where(_is("purchase")).groupBy("date").agg(exact_revenue(F.col("price")).alias("revenue"))
-    return daily.withColumn("mean_daily_revenue", F.avg("revenue").over(_ALL))
+    return daily.withColumn("mean_daily_revenue", F.avg("revenue").over(_over_all()))
 
 
 def daily_active_users(ev: DataFrame) -> DataFrame:
     """Distinct users per local date and the mean over dates."""
     daily = ev.groupBy("date").agg(F.count_distinct("user_id").alias("active_users"))
-    return daily.withColumn("mean_active_users", F.avg("active_users").over(_ALL))
+    return daily.withColumn("mean_active_users", F.avg("active_users").over(_over_all()))
 
 
 def weekly_active_users(ev: DataFrame) -> DataFrame:
@@ -48,7 +52,7 @@ def weekly_active_users(ev: DataFrame) -> DataFrame:
     weekly = ev.groupBy(week_start(F.col("date")).alias("week_start")).agg(
         F.count_distinct("user_id").alias("active_users")
     )
-    return weekly.withColumn("mean_active_users", F.bround(F.avg("active_users").over(_ALL), 0).cast("bigint"))
+    return weekly.withColumn("mean_active_users", F.bround(F.avg("active_users").over(_over_all()), 0).cast("bigint"))
 
 
 def revenue_per_buyer(ev: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ def daily_revenue_per_buyer(ev: DataFrame) -> DataFrame:
         .agg(exact_revenue(F.col("price")).alias("revenue"), F.count_distinct("user_id").alias("buyers"))
         .withColumn("revenue_per_buyer", F.col("revenue") / F.col("buyers"))
     )
-    return daily.withColumn("mean_revenue_per_buyer", F.avg("revenue_per_buyer").over(_ALL))
+    return daily.withColumn("mean_revenue_per_buyer", F.avg("revenue_per_buyer").over(_over_all()))
 
 
 def _type_counts():

@@ -281,3 +281,437 @@ def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.item_lookup(events(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what each job above returns, over the
+# raw tables registered as views under their own names.  The test suite runs
+# these with DuckDB and compares them with the Spark jobs row by row.
+# ---------------------------------------------------------------------------
+
+CLEAN_EVENTS_SQL = """
+WITH ev AS (
+  SELECT event_seq, t AS event_time, CAST(t AS DATE) AS date, CAST(hour(t) AS INTEGER) AS hour,
+         event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+  FROM (SELECT *, strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') + INTERVAL 4 HOUR AS t FROM shop_events)
+  WHERE t < TIMESTAMP '2025-11-01 00:00:00'
+)"""
+
+# Price rounded half up to cents, as an exact decimal.
+_CENTS = "ROUND(CAST(price AS DECIMAL(24,8)), 2)"
+
+CLEANED_LOG_SQL = CLEAN_EVENTS_SQL + " SELECT * FROM ev"
+
+COHORT_ASSIGNMENT_SQL = CLEAN_EVENTS_SQL + """
+SELECT user_id, activity_date, min(activity_date) OVER (PARTITION BY user_id) AS cohort_date
+FROM (SELECT DISTINCT user_id, date AS activity_date FROM ev)"""
+
+_COHORT_CTES = """,
+act AS (SELECT DISTINCT user_id, date AS activity_date FROM ev),
+firsts AS (SELECT user_id, min(activity_date) AS cohort_date FROM act GROUP BY user_id),
+counts AS (
+  SELECT cohort_date, activity_date, count(*) AS total_users
+  FROM act JOIN firsts USING (user_id) GROUP BY cohort_date, activity_date
+)"""
+
+COHORT_COUNTS_SQL = CLEAN_EVENTS_SQL + _COHORT_CTES + " SELECT * FROM counts"
+
+COHORT_GAP_FILLED_SQL = CLEAN_EVENTS_SQL + _COHORT_CTES + """,
+spine AS (
+  SELECT cohort_date, CAST(unnest(generate_series(CAST(cohort_date AS TIMESTAMP),
+         CAST((SELECT max(date) FROM ev) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS activity_date
+  FROM (SELECT DISTINCT cohort_date FROM counts)
+)
+SELECT s.cohort_date, s.activity_date, coalesce(c.total_users, 0) AS total_users
+FROM spine s LEFT JOIN counts c USING (cohort_date, activity_date)"""
+
+COHORT_PERIOD_LABELS_SQL = CLEAN_EVENTS_SQL + _COHORT_CTES + """
+SELECT cohort_date, activity_date, total_users,
+       CAST(date_diff('day', cohort_date, activity_date) AS INTEGER) AS elapsed_period,
+       CAST(row_number() OVER (PARTITION BY cohort_date ORDER BY activity_date) - 1 AS INTEGER) AS ordinal_period
+FROM counts"""
+
+# Daily retention with gaps filled; {rows} is the activity feeding it.
+_RETENTION_TEMPLATE = """,
+act AS (SELECT DISTINCT user_id, date AS activity_date FROM ({rows})),
+firsts AS (SELECT user_id, min(activity_date) AS cohort_date FROM act GROUP BY user_id),
+counts AS (
+  SELECT cohort_date, activity_date, count(*) AS total_users
+  FROM act JOIN firsts USING (user_id) GROUP BY cohort_date, activity_date
+),
+spine AS (
+  SELECT cohort_date, unnest(generate_series(0, date_diff('day', cohort_date, (SELECT max(activity_date) FROM act)))) AS p
+  FROM (SELECT DISTINCT cohort_date FROM counts)
+),
+filled AS (
+  SELECT s.cohort_date, CAST(s.p AS INTEGER) AS cohort_period, coalesce(c.total_users, 0) AS total_users
+  FROM spine s LEFT JOIN counts c ON c.cohort_date = s.cohort_date AND c.activity_date = s.cohort_date + CAST(s.p AS INTEGER)
+)
+SELECT cohort_date, cohort_period, total_users,
+       total_users / max(CASE WHEN cohort_period = 0 THEN total_users END) OVER (PARTITION BY cohort_date) AS retention
+FROM filled"""
+
+DAILY_VISIT_RETENTION_SQL = CLEAN_EVENTS_SQL + _RETENTION_TEMPLATE.format(rows="SELECT user_id, date FROM ev")
+
+REPURCHASE_RETENTION_SQL = CLEAN_EVENTS_SQL + _RETENTION_TEMPLATE.format(
+    rows="SELECT user_id, date FROM ev WHERE event_type = 'purchase'"
+)
+
+COHORT_RETENTION_MATRIX_SQL = (
+    "WITH r AS (" + DAILY_VISIT_RETENTION_SQL.strip() + ")\nSELECT cohort_date, "
+    "max(CASE WHEN cohort_period = 0 THEN total_users END) AS cohort_users, "
+    + ", ".join(f"max(CASE WHEN cohort_period = {i} THEN retention END) AS p{i}" for i in range(31))
+    + " FROM r GROUP BY cohort_date"
+)
+
+SEGMENT_RETENTION_SQL = CLEAN_EVENTS_SQL + """,
+seg AS (
+  SELECT user_id, CASE WHEN bool_or(event_type IN ('cart', 'purchase')) THEN 'converted' ELSE 'unconverted' END AS segment
+  FROM ev GROUP BY user_id
+),
+act AS (SELECT DISTINCT segment, user_id, date AS activity_date FROM ev JOIN seg USING (user_id)),
+firsts AS (SELECT user_id, min(activity_date) AS cohort_date FROM act GROUP BY user_id),
+counts AS (
+  SELECT segment, cohort_date, activity_date, count(*) AS total_users
+  FROM act JOIN firsts USING (user_id) GROUP BY segment, cohort_date, activity_date
+),
+spine AS (
+  SELECT segment, cohort_date, unnest(generate_series(0, date_diff('day', cohort_date, (SELECT max(date) FROM ev)))) AS p
+  FROM (SELECT DISTINCT segment, cohort_date FROM counts)
+),
+filled AS (
+  SELECT s.segment, s.cohort_date, CAST(s.p AS INTEGER) AS cohort_period, coalesce(c.total_users, 0) AS total_users
+  FROM spine s LEFT JOIN counts c
+    ON c.segment = s.segment AND c.cohort_date = s.cohort_date AND c.activity_date = s.cohort_date + CAST(s.p AS INTEGER)
+)
+SELECT segment, cohort_date, cohort_period, total_users,
+       total_users / max(CASE WHEN cohort_period = 0 THEN total_users END) OVER (PARTITION BY segment, cohort_date) AS retention
+FROM filled"""
+
+MONTHLY_ORDER_RETENTION_SQL = """
+WITH act AS (SELECT DISTINCT user_id, CAST(date_trunc('month', order_date) AS DATE) AS m FROM order_log),
+firsts AS (SELECT user_id, min(m) AS cohort_month FROM act GROUP BY user_id),
+counts AS (SELECT cohort_month, m, count(*) AS total_users FROM act JOIN firsts USING (user_id) GROUP BY cohort_month, m),
+spine AS (
+  SELECT cohort_month, unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(m) FROM act)))) AS p
+  FROM (SELECT DISTINCT cohort_month FROM counts)
+),
+filled AS (
+  SELECT s.cohort_month, CAST(s.p AS INTEGER) AS cohort_period, coalesce(c.total_users, 0) AS total_users
+  FROM spine s LEFT JOIN counts c ON c.cohort_month = s.cohort_month
+   AND c.m = CAST(s.cohort_month + to_months(CAST(s.p AS INTEGER)) AS DATE)
+)
+SELECT cohort_month, cohort_period, total_users,
+       total_users / max(CASE WHEN cohort_period = 0 THEN total_users END) OVER (PARTITION BY cohort_month) AS retention
+FROM filled"""
+
+USER_DAILY_ACTIVITY_SQL = CLEAN_EVENTS_SQL + """
+SELECT user_id, date, events,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY events DESC, date) AS INTEGER) AS day_rank
+FROM (SELECT user_id, date, count(*) AS events FROM ev GROUP BY user_id, date)"""
+
+USER_HOURLY_ACTIVITY_SQL = CLEAN_EVENTS_SQL + """,
+days AS (SELECT DISTINCT user_id, date FROM ev),
+hours AS (SELECT CAST(h AS INTEGER) AS hour FROM range(24) t(h)),
+counts AS (SELECT user_id, date, hour, count(*) AS n FROM ev GROUP BY user_id, date, hour)
+SELECT d.user_id, d.date, h.hour, coalesce(c.n, 0) AS events
+FROM days d CROSS JOIN hours h LEFT JOIN counts c ON c.user_id = d.user_id AND c.date = d.date AND c.hour = h.hour"""
+
+USER_EVENT_MIX_SQL = CLEAN_EVENTS_SQL + """
+SELECT user_id, date, event_type, count(*) AS events FROM ev GROUP BY user_id, date, event_type"""
+
+USER_ACTIVE_SPAN_SQL = CLEAN_EVENTS_SQL + """
+SELECT user_id, date, hour, min(event_time) AS first_time, max(event_time) AS last_time,
+       CAST(date_diff('second', min(event_time), max(event_time)) AS BIGINT) AS span_seconds
+FROM ev GROUP BY user_id, date, hour"""
+
+USER_TOP_CATEGORY_BRANDS_SQL = CLEAN_EVENTS_SQL + """
+SELECT user_id, rank, category_code, brand, events FROM (
+  SELECT user_id, category_code, brand, events,
+         CAST(row_number() OVER (PARTITION BY user_id ORDER BY events DESC, category_code, brand) AS INTEGER) AS rank
+  FROM (SELECT user_id, category_code, brand, count(*) AS events FROM ev
+        WHERE category_code IS NOT NULL AND brand IS NOT NULL GROUP BY ALL)
+) WHERE rank <= 10"""
+
+USER_CATEGORY_EVENTS_SQL = CLEAN_EVENTS_SQL + """
+SELECT user_id, rank, category_code, event_type, events, code_events FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY events DESC, category_code, event_type) AS INTEGER) AS rank,
+         CAST(sum(events) OVER (PARTITION BY user_id, category_code) AS BIGINT) AS code_events
+  FROM (SELECT user_id, category_code, event_type, count(*) AS events FROM ev
+        WHERE category_code IS NOT NULL GROUP BY ALL)
+) WHERE rank <= 15"""
+
+USER_DISTINCT_COUNTS_SQL = CLEAN_EVENTS_SQL + """
+SELECT user_id, count(*) AS events, count(DISTINCT product_id) AS products,
+       count(DISTINCT product_id) FILTER (WHERE event_type = 'view') AS viewed_products,
+       count(DISTINCT product_id) FILTER (WHERE event_type = 'purchase') AS purchased_products,
+       count(DISTINCT user_session) AS sessions
+FROM ev GROUP BY user_id"""
+
+USER_PROFILE_SQL = CLEAN_EVENTS_SQL + """,
+daily AS (SELECT user_id, date, count(*) AS n FROM ev GROUP BY user_id, date),
+busy AS (
+  SELECT user_id, date AS busiest_date, n AS busiest_date_events FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, date) AS r FROM daily) WHERE r = 1
+)
+SELECT user_id,
+       CASE WHEN bool_or(event_type IN ('cart', 'purchase')) THEN 'converted' ELSE 'unconverted' END AS segment,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       any_value(busiest_date) AS busiest_date, any_value(busiest_date_events) AS busiest_date_events,
+       count(DISTINCT product_id) AS products, count(DISTINCT user_session) AS sessions,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM ev JOIN busy USING (user_id) GROUP BY user_id"""
+
+NON_VIEW_EVENTS_SQL = CLEAN_EVENTS_SQL + """
+SELECT event_seq, user_id, event_time, event_type, product_id, category_code, brand, price
+FROM ev WHERE event_type IS DISTINCT FROM 'view'"""
+
+EVENTS_NUMBERED_BY_USER_SQL = CLEAN_EVENTS_SQL + """
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY event_seq) AS seq_in_user,
+       event_seq, event_time, event_type, product_id
+FROM ev"""
+
+HEAD_AND_TAIL_SQL = """
+SELECT 'head' AS "end", CAST(row_number() OVER (ORDER BY event_seq) AS INTEGER) AS position,
+       event_seq, event_time, event_type, product_id, user_id, price
+FROM (SELECT * FROM shop_events ORDER BY event_seq LIMIT 5)
+UNION ALL
+SELECT 'tail', CAST(row_number() OVER (ORDER BY event_seq DESC) AS INTEGER),
+       event_seq, event_time, event_type, product_id, user_id, price
+FROM (SELECT * FROM shop_events ORDER BY event_seq DESC LIMIT 5)"""
+
+CATEGORY_SPLIT_SQL = """
+SELECT event_seq, category_code,
+       list_extract(string_split(category_code, '.'), 1) AS level1,
+       list_extract(string_split(category_code, '.'), 2) AS level2,
+       list_extract(string_split(category_code, '.'), 3) AS level3
+FROM shop_events"""
+
+LUNCHTIME_SECOND_WEEK_SQL = CLEAN_EVENTS_SQL + """
+SELECT event_seq, event_time, event_type, product_id, user_id, price FROM ev
+WHERE event_type IN ('cart', 'purchase') AND hour IN (11, 12, 13, 14)
+  AND date BETWEEN DATE '2025-10-06' AND DATE '2025-10-12'"""
+
+KPI_REPORT_SQL = CLEAN_EVENTS_SQL + f""",
+rev AS (SELECT CAST(coalesce(sum({_CENTS}), 0) AS DOUBLE) AS revenue,
+               count(DISTINCT user_id) AS buyers FROM ev WHERE event_type = 'purchase'),
+dau AS (SELECT avg(n) AS m FROM (SELECT date, count(DISTINCT user_id) AS n FROM ev GROUP BY date)),
+wau AS (SELECT CAST(round_even(avg(n), 0) AS BIGINT) AS m FROM (
+          SELECT date - CAST(dayofweek(date) AS INTEGER) AS w, count(DISTINCT user_id) AS n FROM ev GROUP BY w)),
+conv AS (SELECT count(DISTINCT user_id) AS n FROM ev WHERE event_type IN ('cart', 'purchase'))
+SELECT (SELECT count(DISTINCT user_id) FROM ev) AS visitors, rev.revenue, rev.buyers,
+       CASE WHEN rev.buyers > 0 THEN rev.revenue / rev.buyers END AS revenue_per_buyer,
+       dau.m AS mean_daily_active_users, wau.m AS mean_weekly_active_users,
+       100.0 * conv.n / (SELECT count(DISTINCT user_id) FROM ev) AS pct_converted
+FROM rev, dau, wau, conv"""
+
+VISITOR_COUNT_SQL = CLEAN_EVENTS_SQL + " SELECT count(DISTINCT user_id) AS visitors FROM ev"
+
+PURCHASE_REVENUE_SQL = CLEAN_EVENTS_SQL + f"""
+SELECT CAST(coalesce(sum({_CENTS}), 0) AS DOUBLE) AS revenue FROM ev WHERE event_type = 'purchase'"""
+
+DAILY_REVENUE_SQL = CLEAN_EVENTS_SQL + f"""
+SELECT date, revenue, avg(revenue) OVER () AS mean_daily_revenue FROM (
+  SELECT date, CAST(sum({_CENTS}) AS DOUBLE) AS revenue FROM ev WHERE event_type = 'purchase' GROUP BY date)"""
+
+DAILY_ACTIVE_USERS_SQL = CLEAN_EVENTS_SQL + """
+SELECT date, active_users, avg(active_users) OVER () AS mean_active_users FROM (
+  SELECT date, count(DISTINCT user_id) AS active_users FROM ev GROUP BY date)"""
+
+WEEKLY_ACTIVE_USERS_SQL = CLEAN_EVENTS_SQL + """
+SELECT week_start, active_users, CAST(round_even(avg(active_users) OVER (), 0) AS BIGINT) AS mean_active_users FROM (
+  SELECT date - CAST(dayofweek(date) AS INTEGER) AS week_start, count(DISTINCT user_id) AS active_users
+  FROM ev GROUP BY week_start)"""
+
+REVENUE_PER_BUYER_SQL = CLEAN_EVENTS_SQL + f"""
+SELECT revenue, buyers, CASE WHEN buyers > 0 THEN revenue / buyers END AS revenue_per_buyer FROM (
+  SELECT CAST(coalesce(sum({_CENTS}), 0) AS DOUBLE) AS revenue, count(DISTINCT user_id) AS buyers
+  FROM ev WHERE event_type = 'purchase')"""
+
+DAILY_REVENUE_PER_BUYER_SQL = CLEAN_EVENTS_SQL + f"""
+SELECT *, avg(revenue_per_buyer) OVER () AS mean_revenue_per_buyer FROM (
+  SELECT date, revenue, buyers, revenue / buyers AS revenue_per_buyer FROM (
+    SELECT date, CAST(sum({_CENTS}) AS DOUBLE) AS revenue, count(DISTINCT user_id) AS buyers
+    FROM ev WHERE event_type = 'purchase' GROUP BY date))"""
+
+_TYPE_COUNTS = """count(*) AS events, count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts"""
+
+EVENTS_PER_DAY_SQL = CLEAN_EVENTS_SQL + f" SELECT date, {_TYPE_COUNTS} FROM ev GROUP BY date"
+
+EVENTS_PER_HOUR_SQL = CLEAN_EVENTS_SQL + f" SELECT hour, {_TYPE_COUNTS} FROM ev GROUP BY hour"
+
+_USER_FLAGS = """,
+f AS (SELECT user_id, bool_or(event_type = 'view') AS viewed, bool_or(event_type = 'cart') AS carted,
+             bool_or(event_type = 'purchase') AS bought FROM ev GROUP BY user_id)"""
+
+VISITOR_CONVERSION_SQL = CLEAN_EVENTS_SQL + _USER_FLAGS + """
+SELECT 'cart_or_purchase' AS metric, count(*) FILTER (WHERE carted OR bought) AS users,
+       100.0 * count(*) FILTER (WHERE carted OR bought) / count(*) AS pct FROM f
+UNION ALL SELECT 'cart', count(*) FILTER (WHERE carted), 100.0 * count(*) FILTER (WHERE carted) / count(*) FROM f
+UNION ALL SELECT 'purchase', count(*) FILTER (WHERE bought), 100.0 * count(*) FILTER (WHERE bought) / count(*) FROM f"""
+
+STEP_CONVERSION_SQL = CLEAN_EVENTS_SQL + _USER_FLAGS + """,
+s AS (
+  SELECT 'view_to_cart' AS step, count(*) FILTER (WHERE viewed) AS from_users, count(*) FILTER (WHERE viewed AND carted) AS both_users FROM f
+  UNION ALL SELECT 'view_to_purchase', count(*) FILTER (WHERE viewed), count(*) FILTER (WHERE viewed AND bought) FROM f
+  UNION ALL SELECT 'view_to_cart_or_purchase', count(*) FILTER (WHERE viewed), count(*) FILTER (WHERE viewed AND (carted OR bought)) FROM f
+  UNION ALL SELECT 'cart_to_purchase', count(*) FILTER (WHERE carted), count(*) FILTER (WHERE carted AND bought) FROM f
+)
+SELECT step, from_users, both_users, CASE WHEN from_users > 0 THEN 100.0 * both_users / from_users END AS pct FROM s"""
+
+COLUMN_SHAPE_SQL = """
+SELECT CAST(column_index AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS data_type,
+       (SELECT count(*) FROM shop_events) AS row_count,
+       CAST((SELECT count(*) FROM duckdb_columns() WHERE table_name = 'shop_events') AS INTEGER) AS column_count
+FROM duckdb_columns() WHERE table_name = 'shop_events'"""
+
+MISSING_VALUES_SQL = """
+WITH t AS (SELECT count(*) AS n,
+  count(*) FILTER (WHERE event_seq IS NULL) AS event_seq, count(*) FILTER (WHERE event_time IS NULL) AS event_time,
+  count(*) FILTER (WHERE event_type IS NULL) AS event_type, count(*) FILTER (WHERE product_id IS NULL) AS product_id,
+  count(*) FILTER (WHERE category_id IS NULL) AS category_id, count(*) FILTER (WHERE category_code IS NULL) AS category_code,
+  count(*) FILTER (WHERE brand IS NULL) AS brand, count(*) FILTER (WHERE price IS NULL OR isnan(price)) AS price,
+  count(*) FILTER (WHERE user_id IS NULL) AS user_id, count(*) FILTER (WHERE user_session IS NULL) AS user_session
+  FROM shop_events)
+SELECT column_name, null_count, 100.0 * null_count / n AS null_pct FROM (
+  UNPIVOT t ON event_seq, event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session
+  INTO NAME column_name VALUE null_count)"""
+
+DISTINCT_VALUES_SQL = CLEAN_EVENTS_SQL + """,
+t AS (SELECT count(DISTINCT product_id) AS product_id, count(DISTINCT category_id) AS category_id,
+  count(DISTINCT category_code) AS category_code, count(DISTINCT brand) AS brand, count(DISTINCT price) AS price,
+  count(DISTINCT user_id) AS user_id, count(DISTINCT user_session) AS user_session,
+  count(DISTINCT category_id) FILTER (WHERE category_code IS NULL) AS category_id_without_code FROM ev)
+SELECT measure, distinct_values FROM (
+  UNPIVOT t ON product_id, category_id, category_code, brand, price, user_id, user_session, category_id_without_code
+  INTO NAME measure VALUE distinct_values)"""
+
+EVENT_TYPE_SHARES_SQL = CLEAN_EVENTS_SQL + """
+SELECT event_type, events, 100.0 * events / sum(events) OVER () AS pct FROM (
+  SELECT event_type, count(*) AS events FROM ev WHERE event_type IS NOT NULL GROUP BY event_type)"""
+
+PRICE_BINS_SQL = CLEAN_EVENTS_SQL + """,
+b AS (SELECT min(price) AS lo, max(price) AS hi FROM ev),
+counts AS (
+  SELECT CAST(CASE WHEN hi = lo THEN 1 ELSE least(floor((price - lo) / ((hi - lo) / 20)) + 1, 20) END AS INTEGER) AS bin,
+         count(*) AS events
+  FROM ev, b GROUP BY bin
+)
+SELECT CAST(s.bin AS INTEGER) AS bin, lo + (s.bin - 1) * ((hi - lo) / 20) AS bin_low, lo + s.bin * ((hi - lo) / 20) AS bin_high,
+       coalesce(c.events, 0) AS events
+FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 21)) s CROSS JOIN b LEFT JOIN counts c ON c.bin = s.bin"""
+
+CATEGORY_CODES_PER_ID_SQL = CLEAN_EVENTS_SQL + """
+SELECT category_id, category_code, count(*) AS events FROM ev GROUP BY category_id, category_code"""
+
+CATEGORY_LEVEL_COUNTS_SQL = CLEAN_EVENTS_SQL + """,
+lv AS (
+  SELECT 1 AS level, list_extract(string_split(category_code, '.'), 1) AS value FROM ev
+  UNION ALL SELECT 2, list_extract(string_split(category_code, '.'), 2) FROM ev
+  UNION ALL SELECT 3, list_extract(string_split(category_code, '.'), 3) FROM ev
+)
+SELECT CAST(level AS INTEGER) AS level, value, count(*) AS events,
+       count(*) OVER (PARTITION BY level) AS values_in_level
+FROM lv WHERE value IS NOT NULL GROUP BY level, value"""
+
+_SCOPED = """,
+conv AS (SELECT DISTINCT user_id FROM ev WHERE event_type IN ('cart', 'purchase')),
+scoped AS (
+  SELECT 'all' AS scope, * FROM ev WHERE event_type IN ('view', 'cart', 'purchase')
+  UNION ALL
+  SELECT 'converted', * FROM ev WHERE event_type IN ('view', 'cart', 'purchase') AND user_id IN (SELECT user_id FROM conv)
+)"""
+
+TOP_PRODUCTS_SQL = CLEAN_EVENTS_SQL + _SCOPED + """
+SELECT scope, event_type, rank, product_id, events, category_code, brand FROM (
+  SELECT scope, event_type, product_id, count(*) AS events,
+         arg_min_null(category_code, event_seq) AS category_code, arg_min_null(brand, event_seq) AS brand,
+         CAST(row_number() OVER (PARTITION BY scope, event_type ORDER BY count(*) DESC, product_id) AS INTEGER) AS rank
+  FROM scoped GROUP BY scope, event_type, product_id
+) WHERE rank <= 10"""
+
+TOP_CATEGORIES_SQL = CLEAN_EVENTS_SQL + _SCOPED + """
+SELECT scope, event_type, rank, category_id, events, category_code FROM (
+  SELECT scope, event_type, category_id, count(*) AS events, arg_min_null(category_code, event_seq) AS category_code,
+         CAST(row_number() OVER (PARTITION BY scope, event_type ORDER BY count(*) DESC, category_id) AS INTEGER) AS rank
+  FROM scoped GROUP BY scope, event_type, category_id
+) WHERE rank <= 10"""
+
+TOP_BRANDS_SQL = CLEAN_EVENTS_SQL + _SCOPED + """
+SELECT scope, event_type, rank, brand, events FROM (
+  SELECT scope, event_type, brand, count(*) AS events,
+         CAST(row_number() OVER (PARTITION BY scope, event_type ORDER BY count(*) DESC, brand) AS INTEGER) AS rank
+  FROM scoped WHERE brand IS NOT NULL GROUP BY scope, event_type, brand
+) WHERE rank <= 10"""
+
+PEAK_HOURS_SQL = CLEAN_EVENTS_SQL + """,
+c AS (
+  SELECT 'all' AS event_type, hour, count(*) AS events FROM ev GROUP BY hour
+  UNION ALL
+  SELECT event_type, hour, count(*) FROM ev WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY event_type, hour
+)
+SELECT event_type, rank, hour, events FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY event_type ORDER BY events DESC, hour) AS INTEGER) AS rank FROM c
+) WHERE rank <= 5"""
+
+LUNCHTIME_CATEGORIES_SQL = CLEAN_EVENTS_SQL + """
+SELECT rank, category_id, purchases, category_code FROM (
+  SELECT category_id, count(*) AS purchases, arg_min_null(category_code, event_seq) AS category_code,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, category_id) AS INTEGER) AS rank
+  FROM ev WHERE event_type = 'purchase' AND hour IN (11, 12, 13, 14) GROUP BY category_id
+) WHERE rank <= 10"""
+
+TOP_USERS_SQL = CLEAN_EVENTS_SQL + """,
+c AS (
+  SELECT 'events' AS measure, user_id, count(*) AS events FROM ev GROUP BY user_id
+  UNION ALL
+  SELECT 'purchases', user_id, count(*) FROM ev WHERE event_type = 'purchase' GROUP BY user_id
+)
+SELECT measure, rank, user_id, events FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY measure ORDER BY events DESC, user_id) AS INTEGER) AS rank FROM c
+) WHERE rank <= 1"""
+
+RETURNING_TOP_PRODUCTS_SQL = CLEAN_EVENTS_SQL + """,
+back AS (SELECT user_id FROM ev GROUP BY user_id HAVING count(DISTINCT date) >= 2)
+SELECT rank, product_id, purchases FROM (
+  SELECT product_id, count(*) AS purchases,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, product_id) AS INTEGER) AS rank
+  FROM ev WHERE event_type = 'purchase' AND user_id IN (SELECT user_id FROM back) GROUP BY product_id
+) WHERE rank <= 5"""
+
+CONVERTED_USERS_SQL = CLEAN_EVENTS_SQL + """
+SELECT user_id, bool_or(event_type = 'cart') AS has_cart, bool_or(event_type = 'purchase') AS has_purchase
+FROM ev WHERE event_type IN ('cart', 'purchase') GROUP BY user_id"""
+
+CONVERTED_USER_EVENTS_SQL = CLEAN_EVENTS_SQL + """
+SELECT event_seq, user_id, product_id, event_type, event_time FROM ev
+WHERE user_id IN (SELECT user_id FROM ev WHERE event_type IN ('cart', 'purchase'))"""
+
+VIEW_ONLY_USER_EVENTS_SQL = CLEAN_EVENTS_SQL + """
+SELECT event_seq, user_id, product_id, event_type FROM ev
+WHERE user_id NOT IN (SELECT user_id FROM ev WHERE event_type IS DISTINCT FROM 'view')"""
+
+UNCONVERTED_USER_EVENTS_SQL = CLEAN_EVENTS_SQL + """
+SELECT event_seq, user_id, product_id, event_type FROM ev
+WHERE user_id NOT IN (SELECT user_id FROM ev WHERE event_type IN ('cart', 'purchase'))"""
+
+SEGMENT_SHARES_SQL = CLEAN_EVENTS_SQL + """,
+f AS (SELECT user_id, bool_or(event_type IN ('cart', 'purchase')) AS conv FROM ev GROUP BY user_id)
+SELECT 'converted' AS segment, count(*) FILTER (WHERE conv) AS users, 100.0 * count(*) FILTER (WHERE conv) / count(*) AS pct FROM f
+UNION ALL
+SELECT 'unconverted', count(*) FILTER (WHERE NOT conv), 100.0 * count(*) FILTER (WHERE NOT conv) / count(*) FROM f"""
+
+RETURNING_USERS_SQL = CLEAN_EVENTS_SQL + """
+SELECT user_id, count(DISTINCT date) AS active_days, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM ev GROUP BY user_id HAVING count(DISTINCT date) >= 2"""
+
+FIRST_ROW_ATTRIBUTES_SQL = CLEAN_EVENTS_SQL + """
+SELECT product_id, arg_min_null(category_code, event_seq) AS category_code, arg_min_null(brand, event_seq) AS brand
+FROM ev GROUP BY product_id"""
