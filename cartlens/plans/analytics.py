@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import cleaning, cohorts, drilldown, metrics, profiling, rankings, segments
+from cartlens.operators import cleaning, cohorts, drilldown, metrics, profiling, rankings, segments, sketches
 from cartlens.session import load_table, scratch_path
 
 
@@ -279,6 +279,32 @@ def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.returning_users(events(spark, data_dir), 2)
 
 
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price quartiles and 99th percentile of viewed and purchased items, repeated rows included."""
+    return sketches.approx_quantiles(events(spark, data_dir))
+
+
+def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users, products, brands and sessions per local day."""
+    est = sketches.approx_distinct_per_day(
+        events(spark, data_dir),
+        {
+            "users_estimate": "user_id",
+            "products_estimate": "product_id",
+            "brands_estimate": "brand",
+            "sessions_estimate": "user_session",
+        },
+    )
+    return est.select("date", "users_estimate", "products_estimate", "brands_estimate", "sessions_estimate")
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with at least 1% of all views, and their view counts (low by under 0.05% of views)."""
+    views = events(spark, data_dir).where(F.col("event_type") == "view")
+    hits = sketches.heavy_hitters(views, "product_id", support=0.01, error=0.001)
+    return hits.select("product_id", F.col("estimate").alias("views_estimate"))
+
+
 def item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.item_lookup(events(spark, data_dir))
 
