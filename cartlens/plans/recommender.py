@@ -167,7 +167,8 @@ def _popularity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     train = split.where(~F.col("is_holdout"))
     hidden = split.where(F.col("is_holdout"))
     sample = evaluation.sample_eval_users(pairs, EVAL_DRAWS, SPLIT_SEED)
-    served = sample.select("segment", "user_id").distinct().join(train.select("segment", "user_id").distinct(), ["segment", "user_id"], "left_semi")
+    # Popularity needs no history: a sampled user whose pairs were all hidden still gets the most popular products.
+    served = sample.select("segment", "user_id").distinct()
     recs = serving.popularity_recommendations(train, EVAL_K, users=served)
     return evaluation.ranking_metrics(recs, hidden, sample, EVAL_K)
 
