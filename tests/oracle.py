@@ -45,7 +45,7 @@ def rows_of(pdf: pd.DataFrame, digits: int) -> list[tuple]:
 
 def assert_same_rows(spark_df, sql: str, data_dir: str, digits: int = 6) -> None:
     got = spark_df.toPandas()
-    want = duck(data_dir).execute(sql).to_arrow_table().to_pandas()
+    want = duck(data_dir).sql(sql).to_arrow_table().to_pandas()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got, digits), rows_of(want, digits)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
