@@ -197,12 +197,11 @@ class _SegmentEvaluation:
         self.sample = evaluation.sample_eval_users(
             pairs.select("segment", "user_id", "product_id"), EVAL_DRAWS, SPLIT_SEED
         ).checkpoint(eager=True)
-        self.n_train = self.train.count()
         user_map, _ = _maps(pairs)
         self.sample_codes = self.sample.select("user_id").distinct().join(user_map, "user_id").select("user_code")
 
     def fit(self, settings: AlsSettings) -> ALSModel:
-        return fit_als(self.train, settings, n_pairs=self.n_train)
+        return fit_als(self.train, settings)
 
     def metrics(self, model: ALSModel) -> DataFrame:
         recs = _serve(model, self.train, self.segment, EVAL_K, users=self.sample_codes)
