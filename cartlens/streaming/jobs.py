@@ -10,7 +10,7 @@ checkpoint folder, and writes through an exactly-once sink:
   changed keys are upserted by batch id (see ``sinks``), read back as each
   key's latest row.
 
-No watermark is set: the contract of these jobs is that a row counts however
+No watermark is set: these jobs promise that a row counts however
 late it arrives, so state is kept for every key.  Distinct counts (users per
 hour, products per session) are kept exact by aggregating on the finer key
 (hour and user, session and product) and counting rows of the finer key when

@@ -41,7 +41,7 @@ def _time_ok(text: str) -> bool:
         return False
 
 
-def reference_parse(lines: pd.DataFrame) -> tuple[list[tuple], int, int, int]:
+def plain_parse(lines: pd.DataFrame) -> tuple[list[tuple], int, int, int]:
     """Brute-force parse of every line; returns valid rows and skipped/valid/invalid counts."""
     valid, skipped, invalid = [], 0, 0
     for file_name, line_no, line in lines[["file_name", "line_no", "line"]].itertuples(index=False):
@@ -75,7 +75,7 @@ def reference_parse(lines: pd.DataFrame) -> tuple[list[tuple], int, int, int]:
 def test_read_event_csv_matches_plain_parser(spark, data_root, scale):
     data_dir = os.path.join(data_root, scale)
     lines = pd.read_parquet(os.path.join(data_dir, "event_csv_lines.parquet"))
-    want, skipped, n_valid, n_invalid = reference_parse(lines)
+    want, skipped, n_valid, n_invalid = plain_parse(lines)
     got = I.read_event_csv(spark, data_dir).toPandas()
     assert rows_of(got, 6) == rows_of(pd.DataFrame(want, columns=got.columns), 6)
     parsed = csv_lines.parse_event_lines(spark.read.parquet(os.path.join(data_dir, "event_csv_lines.parquet")))
@@ -112,7 +112,7 @@ def test_odd_lines_are_quarantined_with_reasons(spark):
 def test_compact_event_log_numbers_valid_lines_in_file_order(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     lines = pd.read_parquet(os.path.join(data_dir, "event_csv_lines.parquet"))
-    want, *_ = reference_parse(lines)
+    want, *_ = plain_parse(lines)
     want = sorted(want, key=lambda r: (r[0], r[1]))
     stored = I.compact_event_log(spark, data_dir).toPandas().sort_values("event_seq")
     assert list(stored["event_seq"]) == list(range(1, len(want) + 1))
