@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
@@ -17,8 +18,8 @@ SPLIT_PATTERN = (
     rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 FAN_OUT = 32
-# A Python worker remembers the ids of so many pieces of at most so many characters: about 150 MB.
-REMEMBERED_PIECES = 500_000
+# A Python worker remembers the ids of so many pieces of at most so many characters: about 50 MB.
+REMEMBERED_PIECES = 200_000
 REMEMBERED_CHARS = 32
 
 
@@ -110,7 +111,7 @@ class ByteBpe:
         @F.pandas_udf(ArrayType(IntegerType()))
         def ids(texts: pd.Series) -> pd.Series:
             pieces_of = regex.compile(pattern).findall
-            return pd.Series([vocabulary.value.ids(pieces_of(text)) for text in texts], dtype=object)
+            return pd.Series([np.array(vocabulary.value.ids(pieces_of(text)), np.int32) for text in texts], dtype=object)
 
         return ids(F.coalesce(text, F.lit("")))
 
