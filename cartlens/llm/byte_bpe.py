@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import base64
+from array import array
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 # How the vocabulary's authors cut text into pieces before merging, with white space spelled out.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -79,25 +79,28 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, array] = {}
 
-    def ids(self, pieces: list[str]) -> list[int]:
-        out: list[int] = []
+    def add_ids(self, pieces: list[str], to: array) -> None:
+        """Append the ids of all ``pieces`` to ``to``."""
         known = self._known
         for piece in pieces:
             found = known.get(piece)
             if found is None:
-                found = merge_piece(piece.encode(), self.ranks)
+                found = array("i", merge_piece(piece.encode(), self.ranks))
                 if len(piece) <= REMEMBERED_CHARS:
                     if len(known) >= REMEMBERED_PIECES:
                         known.clear()
                     known[piece] = found
-            out += found
-        return out
+            to += found
 
 
 class ByteBpe:
-    """Encoder and decoder columns for one vocabulary, which is sent to each executor once."""
+    """Encoder and decoder columns for one vocabulary, which is sent to each executor once.
+
+    Both work on Arrow buffers: a task holds the ids of a batch as one run of
+    32-bit numbers, and Python objects of one text at a time.
+    """
 
     def __init__(self, spark: SparkSession, ranks_path: str, split_pattern: str = SPLIT_PATTERN):
         # As large as the vocabulary file.
@@ -108,10 +111,14 @@ class ByteBpe:
         """Token ids of a text as array<int>, without special tokens; null and the empty text give an empty array."""
         vocabulary, pattern = self._vocabulary, self._pattern
 
-        @F.pandas_udf(ArrayType(IntegerType()))
-        def ids(texts: pd.Series) -> pd.Series:
+        @F.arrow_udf("array<int>")
+        def ids(texts: pa.Array) -> pa.Array:
             pieces_of = regex.compile(pattern).findall
-            return pd.Series([np.array(vocabulary.value.ids(pieces_of(text)), np.int32) for text in texts], dtype=object)
+            flat, ends = array("i"), array("i", [0])
+            for text in texts:
+                vocabulary.value.add_ids(pieces_of(text.as_py()), flat)
+                ends.append(len(flat))
+            return pa.ListArray.from_arrays(pa.array(np.asarray(ends)), pa.array(np.asarray(flat)))
 
         return ids(F.coalesce(text, F.lit("")))
 
@@ -119,9 +126,9 @@ class ByteBpe:
         """The bytes that token ids stand for; null gives no bytes. An id outside the vocabulary is an error."""
         vocabulary = self._vocabulary
 
-        @F.pandas_udf("binary")
-        def data(rows: pd.Series) -> pd.Series:
+        @F.arrow_udf("binary")
+        def data(rows: pa.Array) -> pa.Array:
             token = vocabulary.value.tokens.__getitem__
-            return pd.Series([b"".join(map(token, row.tolist())) for row in rows], dtype=object)
+            return pa.array((b"".join(map(token, row.values.to_numpy().tolist())) for row in rows), pa.binary(), size=len(rows))
 
         return data(F.coalesce(ids, F.array().cast("array<int>")))
