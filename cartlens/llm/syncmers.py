@@ -32,6 +32,7 @@ def syncmers(text: Column, run: int = RUN_TOKENS, inner: int = INNER_TOKENS) ->
     """Anchors of a text as array<struct<position, hash>>, ``position`` counting tokens from 0.
 
     A text with fewer tokens than a run has one anchor, and so has the empty text.
+    A few tokens more may hold no anchor; then every run counts as one.
     """
     width = run - inner + 1
 
@@ -42,7 +43,8 @@ def syncmers(text: Column, run: int = RUN_TOKENS, inner: int = INNER_TOKENS) ->
     def anchors(least: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(least) - width, F.lit(0)))
         at = lambda i: [F.get(least, i + n) for n in range(width)]
-        chosen = F.filter(starts, lambda i: (F.size(least) < width) | F.least(*at(i)).isin(at(i)[0], at(i)[-1]))
+        closed = F.filter(starts, lambda i: (F.size(least) < width) | F.least(*at(i)).isin(at(i)[0], at(i)[-1]))
+        chosen = _let(closed, lambda found: F.when(F.size(found) > 0, found).otherwise(starts))
         return F.transform(chosen, lambda i: F.struct(i.alias("position"), F.hash(*at(i)).alias("hash")))
 
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
