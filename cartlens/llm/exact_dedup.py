@@ -91,6 +91,6 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select(F.col(id_col).alias("_kept_id"), F.col("_text_key").alias("_kept_key"))
         .distinct()
     )
-    keyed = docs.withColumn("_text_key", text_key)
-    same = null_safe(keyed, kept, [(id_col, "_kept_id"), ("_text_key", "_kept_key")])
-    return keyed.join(kept, same, "left_semi").dropDuplicates([id_col, "_text_key"]).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_key.alias("text_key"))
+    same = null_safe(keyed, kept, [("id", "_kept_id"), ("text_key", "_kept_key")])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")

@@ -161,8 +161,9 @@ def take_mix(
 ) -> DataFrame:
     """``docs`` as ``mix_sources`` takes them: each row as often as its ``copies`` say, possibly not at all."""
     plan = _source_plan(_sizes(docs, id_col, text_col, source_col), weights, share, max_repeats)
-    rows = docs.withColumn("_place", _place(F.col(id_col), count_words(F.col(text_col)))).withColumn("_source", F.col(source_col))
-    plan = plan.select(F.col("source").alias("_source"), "documents", F.struct("whole", "threshold").alias("_plan"))
-    planned = lookup(rows, plan.withColumnRenamed("documents", "_documents"), "_source", "_documents", ["_place"])
-    copies = F.col("_plan.whole") + (F.col("_place") < F.col("_plan.threshold")).cast("int")
-    return planned.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns)
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(source_col).alias("source"), _place(F.col(id_col), count_words(F.col(text_col))).alias("place")
+    )
+    planned = lookup(rows, plan.select("source", "documents", "whole", "threshold"), "source", "documents", ["place"])
+    copies = F.col("whole") + (F.col("place") < F.col("threshold")).cast("int")
+    return planned.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
