@@ -153,8 +153,8 @@ def kpi_report(ev: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("visitors"),
         F.coalesce(F.sum("rev"), F.lit(0).cast("decimal(28,2)")).cast("double").alias("revenue"),
         F.count_distinct(F.when(F.col("bought"), F.col("user_id"))).alias("buyers"),
-        (F.count("*") / F.count_distinct("date")).alias("mean_daily_active_users"),
-        F.bround(F.count_distinct(F.struct(F.col("user_id"), wk)) / F.count_distinct(wk), 0)
+        F.try_divide(F.count("*"), F.count_distinct("date")).alias("mean_daily_active_users"),
+        F.bround(F.try_divide(F.count_distinct(F.struct(F.col("user_id"), wk)), F.count_distinct(wk)), 0)
         .cast("bigint")
         .alias("mean_weekly_active_users"),
         F.count_distinct(F.when(F.col("conv"), F.col("user_id"))).alias("_converted"),

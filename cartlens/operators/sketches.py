@@ -6,10 +6,8 @@ few small sketches per task instead of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,44 +53,11 @@ def approx_distinct_per_day(ev: DataFrame, columns: dict[str, str], rsd: float =
     return ev.groupBy("date").agg(*aggs)
 
 
-def _pruned_counts(key: str, eps: float):
-    """Per partition: exact counts of ``key``, keeping only keys with at least ``eps`` of the rows.
+def heavy_hitters(df: DataFrame, key: str, support: float = 0.01) -> DataFrame:
+    """``<key>, estimate``: every key holding at least ``support`` of the rows with a key, and its row count.
 
-    A dropped key lost fewer than ``eps * n_p`` rows in that partition, so summed
-    over partitions every estimate is low by less than ``eps * n``.  Each
-    partition also emits its row total under a null key.
+    Plain counts: each task sends one number per key, which is cheaper than a
+    sketch in Python and exact.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[int, int] = {}
-        rows = 0
-        for pdf in batches:
-            values, counts = np.unique(pdf[key].to_numpy(dtype=np.int64), return_counts=True)
-            rows += int(counts.sum())
-            for v, c in zip(values.tolist(), counts.tolist()):
-                totals[v] = totals.get(v, 0) + c
-        floor = eps * rows
-        kept = [(v, c) for v, c in totals.items() if c >= floor]
-        out = pd.DataFrame(kept, columns=[key, "n"]) if kept else pd.DataFrame({key: [], "n": []})
-        yield pd.concat(
-            [out.astype({key: "Int64", "n": "int64"}), pd.DataFrame({key: pd.array([None], dtype="Int64"), "n": [rows]})]
-        )
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """``<key>, estimate``: every key holding at least ``support`` of the rows, in one pass.
-
-    Each task counts its keys and ships only those above ``error / 2`` of its
-    rows (at most ``2 / error`` keys per task).  Estimates are low by less than
-    ``error / 2 * n``; keys are reported from ``support - error / 2``, so every
-    key with ``support * n`` rows is found and none below ``(support - error) * n``.
-    """
-    eps = error / 2.0
-    partial = df.select(F.col(key).cast("bigint").alias(key)).where(F.col(key).isNotNull()).mapInPandas(
-        _pruned_counts(key, eps), f"{key} bigint, n bigint"
-    )
-    summed = partial.groupBy(key).agg(F.sum("n").alias("estimate"))
-    rows = summed.where(F.col(key).isNull()).agg(F.sum("estimate")).scalar()
-    return summed.where(F.col(key).isNotNull() & (F.col("estimate") >= F.lit(support - eps) * rows))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("estimate"))
+    return counts.where(F.col("estimate") >= F.lit(support) * counts.agg(F.sum("estimate")).scalar())

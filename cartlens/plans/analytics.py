@@ -299,9 +299,9 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products with at least 1% of all views, and their view counts (low by under 0.05% of views)."""
+    """Products with at least 1% of all views, and their view counts."""
     views = events(spark, data_dir).where(F.col("event_type") == "view")
-    hits = sketches.heavy_hitters(views, "product_id", support=0.01, error=0.001)
+    hits = sketches.heavy_hitters(views, "product_id", support=0.01)
     return hits.select("product_id", F.col("estimate").alias("views_estimate"))
 
 

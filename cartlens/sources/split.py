@@ -13,9 +13,10 @@ def assign_slices(df: DataFrame, parts: int = 4, order: str = "event_seq") -> Da
 
     With ``n`` rows and ``s = floor(n / parts)``, slices 1..parts-1 take ``s``
     rows each and the last slice takes the rest.  Positions come from a
-    distributed row number, so no task sees more than its share of rows.
+    distributed row number, so no task sees more than its share of rows.  ``df``
+    is read several times and should be a stored table.
     """
-    numbered = global_row_number(df, [F.col(order)], F.col(order), name="_p")
+    numbered = global_row_number(df, [F.col(order)], F.col(order), name="_p", materialize=False)
     n = numbered.agg(F.count("*")).scalar()
     s = F.floor(n / F.lit(parts))
     p0 = F.col("_p") - 1
@@ -33,8 +34,9 @@ def write_slices(sliced: DataFrame, path: str) -> DataFrame:
     return sliced.sparkSession.read.parquet(path)
 
 
-def slice_bounds(sliced: DataFrame, order: str = "event_seq") -> DataFrame:
-    """Per slice: row count and the first and last rows' order keys."""
-    return sliced.groupBy("slice").agg(
-        F.count("*").alias("rows"), F.min(order).alias(f"first_{order}"), F.max(order).alias(f"last_{order}")
-    )
+def slice_edges(sliced: DataFrame) -> DataFrame:
+    """The first and last rows of every slice, with all columns; a slice of one row gives it once."""
+    # One row per slice.
+    lengths = sliced.groupBy(F.col("slice").alias("_slice")).agg(F.max("position_in_slice").alias("_last"))
+    rows = sliced.join(F.broadcast(lengths), F.col("slice") == F.col("_slice"))
+    return rows.where((F.col("position_in_slice") == 1) | (F.col("position_in_slice") == F.col("_last"))).drop("_slice", "_last")

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from cartlens.plans import ingest as I
-from cartlens.sources import csv_lines
+from cartlens.sources import compact, csv_lines, split
 from tests.oracle import assert_same_rows, duck, rows_of
 
 HEADER = csv_lines.HEADER
@@ -141,3 +141,24 @@ def test_delivered_files_get_physical_line_numbers(spark, tmp_path):
         ("b.csv", 1, HEADER),
         ("b.csv", 2, "y1"),
     ]
+
+
+def test_one_of_two_trailing_carriage_returns_is_dropped(spark):
+    # Made-up line that ends in two carriage returns.
+    line = "2025-10-01 10:00:00 UTC,view,1,2,a.b,acme,1.50,7,s1\r\r"
+    lines = spark.createDataFrame([("f.csv", 1, line)], "file_name string, line_no bigint, line string")
+    assert csv_lines.valid_events(csv_lines.parse_event_lines(lines)).first()["user_session"] == "s1\r"
+
+
+def test_narrowed_types_do_not_depend_on_the_values(spark):
+    # Made-up rows, all small enough for 32 bits, then none at all.
+    rows = spark.createDataFrame([(1, 2, 3, 1.5)], "product_id bigint, category_id bigint, user_id bigint, price double")
+    for part in (rows, rows.limit(0)):
+        assert [t for _, t in compact.compact_types(part).dtypes] == ["int", "bigint", "int", "float"]
+        assert [t for _, t in compact.compact_types(part, "wrap").dtypes] == ["int", "int", "int", "float"]
+
+
+def test_slice_edges_are_first_and_last_rows(spark):
+    rows = spark.createDataFrame([(n, f"row {n}") for n in range(9)], "event_seq bigint, note string")
+    edges = split.slice_edges(split.assign_slices(rows, 4)).select("slice", "note").collect()
+    assert sorted(map(tuple, edges)) == [(1, "row 0"), (1, "row 1"), (2, "row 2"), (2, "row 3"), (3, "row 4"), (3, "row 5"), (4, "row 6"), (4, "row 8")]

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.plans import recommender
-from cartlens.recommend import evaluation, serving
+from cartlens.recommend import evaluation, serving, tuning
 from cartlens.recommend.als import AlsSettings, fit_als
 
 
@@ -122,3 +122,53 @@ def test_explanations_add_up_to_the_model_score(spark, fitted):
         score = float(items[target[user]] @ users[user])
         assert part.total_score.iloc[0] == pytest.approx(score, rel=1e-3, abs=1e-4)
         assert part.contribution.sum() == pytest.approx(score, rel=1e-3, abs=1e-4)
+
+
+class _Factors:
+    """A stand-in for a fitted model with given factors."""
+
+    def __init__(self, spark, users: dict, products: dict):
+        self.userFactors, self.itemFactors = (spark.createDataFrame(list(f.items()), "id int, features array<float>") for f in (users, products))
+
+
+def test_equal_scores_are_served_in_product_order(spark, monkeypatch):
+    # Made-up factors: sixty products score alike, over several blocks of users and products.
+    monkeypatch.setattr(serving, "USERS_PER_BLOCK", 3)
+    monkeypatch.setattr(serving, "PRODUCTS_PER_BLOCK", 7)
+    model = _Factors(spark, {u: [0.1 * u, 0.3] for u in range(1, 9)}, {p: [0.7, 0.2] for p in range(60)} | {60: [9.0, 9.0]})
+    history = spark.createDataFrame([(u, p) for u in range(1, 9) for p in (0, 1, 60 if u < 5 else 4)] + [(99, 1)], "user_code int, product_code int")
+    got = serving.recommend_unseen(model, history, 5).toPandas().sort_values(["user_code", "rank"])
+    want = {u: [2, 3, 4, 5, 6] if u < 5 else [60, 2, 3, 5, 6] for u in range(1, 9)}
+    assert got.groupby("user_code").product_code.apply(list).to_dict() == want
+
+
+def test_factors_do_not_depend_on_session_settings(spark, coded):
+    pairs = coded.where(F.col("segment") == "converted")
+    settings, usual, fits = AlsSettings(factors=4, alpha=4.0, iterations=3, blocks=3), spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in ("2", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            fits.append({r["id"]: r["features"] for r in fit_als(pairs, settings).userFactors.collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert set(fits[0]) == set(fits[1])
+    for code, features in fits[0].items():
+        assert features == pytest.approx(fits[1][code], rel=1e-3, abs=1e-5)
+
+
+def test_hit_and_precision_of_a_worked_case(spark):
+    # Made-up: user 1 is drawn twice and has one of two served products hidden, user 2 has none.
+    recs = spark.createDataFrame([("s", 1, 1, 10), ("s", 1, 2, 11), ("s", 2, 1, 10)], "segment string, user_id bigint, rank int, product_id bigint")
+    hidden = spark.createDataFrame([("s", 1, 11), ("s", 1, 12), ("s", 2, 13)], "segment string, user_id bigint, product_id bigint")
+    sample = spark.createDataFrame([("s", 0, 1), ("s", 1, 2), ("s", 2, 1), ("s", 3, 2)], "segment string, draw int, user_id bigint")
+    row = evaluation.ranking_metrics(recs, hidden, sample, 10).first()
+    assert (row["draws"], row["hit_at_k"], row["precision_at_k"]) == (4, 0.5, 0.25)
+
+
+def test_trials_score_repeats_once_and_break_ties_by_setting(spark):
+    calls = []
+    trials = [(8, 2, 5), (4, 2, 5), (8, 2, 5), (4, 1, 5)]
+    scores = tuning.run_trials(trials, lambda s: calls.append(s) or float(s.alpha == 2), 0.01, 42)
+    assert len(calls) == 3
+    board = tuning.leaderboard(spark, "s", scores, top=2).collect()
+    assert [(r["rank"], r["factors"], r["alpha"], r["hit_at_k"]) for r in board] == [(1, 4, 2, 1.0), (2, 8, 2, 1.0)]

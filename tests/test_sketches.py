@@ -90,7 +90,7 @@ def test_heavy_hitters_on_many_small_partitions(spark):
     # spread over many partitions so per-task pruning matters.
     rows = [(1,)] * 3000 + [(2,)] * 150 + [(k,) for k in range(100, 6100)]
     df = spark.createDataFrame(rows, "k bigint").repartition(37)
-    got = dict(sketches.heavy_hitters(df, "k", support=0.01, error=0.001).toPandas().itertuples(index=False, name=None))
+    got = dict(sketches.heavy_hitters(df, "k", support=0.01).toPandas().itertuples(index=False, name=None))
     n = len(rows)
     assert set(got) == {1, 2}
     assert abs(got[1] - 3000) <= 0.001 * n
