@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.functions.time import week_start
 from cartlens.operators.segments import CONVERTED, UNCONVERTED
 from cartlens.schema import CONVERSION_TYPES
 
-GRAINS = ("day", "month")
+GRAINS = ("day", "week", "month")
 
 
 def _check_grain(grain: str) -> None:
@@ -27,6 +28,8 @@ def _check_grain(grain: str) -> None:
 def _period_diff(later: Column, earlier: Column, grain: str) -> Column:
     if grain == "day":
         return F.datediff(later, earlier)
+    if grain == "week":
+        return (F.datediff(later, earlier) / 7).cast("int")
     return F.months_between(later, earlier).cast("int")
 
 
@@ -55,7 +58,7 @@ def cohort_counts(assigned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _step(grain: str) -> Column:
-    return F.expr("INTERVAL 1 DAY") if grain == "day" else F.expr("INTERVAL 1 MONTH")
+    return F.expr({"day": "INTERVAL 1 DAY", "week": "INTERVAL 7 DAY", "month": "INTERVAL 1 MONTH"}[grain])
 
 
 def cohort_fill_gaps(
@@ -137,6 +140,12 @@ def daily_visit_retention(ev: DataFrame) -> DataFrame:
     return cohort_retention(ev, "user_id", "date", "day")
 
 
+def weekly_visit_retention(ev: DataFrame) -> DataFrame:
+    """Weekly retention over all events: cohort is the Sunday that begins the user's first week."""
+    weeks = ev.select("user_id", week_start(F.col("date")).alias("week"))
+    return cohort_retention(weeks, "user_id", "week", "week", cohort_name="cohort_week")
+
+
 def repurchase_retention(ev: DataFrame) -> DataFrame:
     """Daily retention over purchases: cohort is the user's first purchase date."""
     return cohort_retention(ev.where(F.col("event_type") == "purchase"), "user_id", "date", "day")

@@ -233,6 +233,42 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
+def evaluate_popularity_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit and precision at 10 of the popularity baseline and the fitted model, on one split and one sample."""
+    _, coded = _coded_pairs(spark, data_dir)
+    parts = []
+    for row in _settings(spark, data_dir):
+        ctx = _SegmentEvaluation(coded, row["segment"])
+        served = ctx.sample.select("segment", "user_id").distinct()
+        popular = serving.popularity_recommendations(ctx.train.select("segment", "user_id", "product_id"), EVAL_K, users=served)
+        sizes = ctx.split.groupBy("segment").agg(F.count("*").alias("pairs"), F.count_if("is_holdout").alias("hidden_pairs"))
+        baseline = evaluation.ranking_metrics(popular, ctx.hidden, ctx.sample, EVAL_K)
+        fitted = ctx.metrics(ctx.fit(AlsSettings.from_row(row)))
+        scores = [
+            table.select("segment", *extra, *[F.col(m).alias(f"{name}_{m}") for m in ("hit_at_k", "precision_at_k")])
+            for name, table, extra in (("popularity", baseline, ["draws"]), ("model", fitted, []))
+        ]
+        parts.append(sizes.join(scores[0], "segment").join(scores[1], "segment"))
+    return _union(parts)
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the catalogue, and of each category, that the served recommendations of a segment reach."""
+    served = segment_recommendations(spark, data_dir).select("segment", "product_id").distinct().withColumn("served", F.lit(1))
+    # One row per segment.
+    names = F.broadcast(load_table(spark, data_dir, "model_settings").select("segment"))
+    catalogue = segments.item_lookup(events(spark, data_dir)).select("product_id", "category_code").crossJoin(names)
+    marked = catalogue.join(served, ["segment", "product_id"], "left")
+    scopes = F.array(
+        F.struct(F.lit("catalogue").alias("scope"), F.lit(None).cast("string").alias("category_code")),
+        F.struct(F.lit("category").alias("scope"), F.col("category_code")),
+    )
+    counts = marked.select("segment", F.explode(scopes).alias("s"), "served").groupBy("segment", "s.scope", "s.category_code").agg(
+        F.count("*").alias("catalogue_products"), F.count("served").alias("recommended_products")
+    )
+    return counts.withColumn("coverage_pct", F.col("recommended_products") * 100.0 / F.col("catalogue_products"))
+
+
 def _tune(spark: SparkSession, data_dir: str, space_for: dict[str, str], random_iters: int | None) -> DataFrame:
     _, coded = _coded_pairs(spark, data_dir)
     # Four rows of candidate lists: a fixed parameter table.

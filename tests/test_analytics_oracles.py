@@ -6,8 +6,10 @@ import os
 
 import pytest
 
+from cartlens.operators import metrics
 from cartlens.plans import analytics as A
 from cartlens.plans import features as X
+from cartlens.plans import visits as V
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -68,6 +70,13 @@ CASES = {
     "returning_users": (A.returning_users, A.RETURNING_USERS_SQL),
     "item_lookup": (A.item_lookup, A.FIRST_ROW_ATTRIBUTES_SQL),
 }
+CASES |= {
+    "funnel_by_session": (V.funnel_by_session, V.SESSION_FUNNEL_SQL),
+    "session_conversion": (V.session_conversion, V.SESSION_CONVERSION_SQL),
+    "category_conversion": (V.category_conversion, V.CATEGORY_CONVERSION_SQL),
+    "weekly_cohort_retention": (V.weekly_cohort_retention, V.WEEKLY_RETENTION_SQL),
+    "compare_date_ranges": (V.compare_date_ranges, V.DATE_RANGES_SQL),
+}
 CASES.update({name: (getattr(X, name), sql) for name, sql in getattr(X, "ORACLES", {}).items()})
 
 
@@ -77,3 +86,9 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
     job, sql = CASES[name]
     data_dir = os.path.join(data_root, scale)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_kpi_report_of_an_empty_log_has_one_row(spark, data_root):
+    ev = A.events(spark, os.path.join(data_root, "odd")).limit(0)
+    row = metrics.kpi_report(ev).first()
+    assert (row["visitors"], row["revenue"], row["mean_daily_active_users"]) == (0, 0.0, None)

@@ -172,3 +172,17 @@ def test_trials_score_repeats_once_and_break_ties_by_setting(spark):
     assert len(calls) == 3
     board = tuning.leaderboard(spark, "s", scores, top=2).collect()
     assert [(r["rank"], r["factors"], r["alpha"], r["hit_at_k"]) for r in board] == [(1, 4, 2, 1.0), (2, 8, 2, 1.0)]
+
+
+def test_reports_compare_baseline_and_model_and_cover_the_catalogue(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for row in recommender.evaluate_popularity_vs_model(spark, folder).collect():
+        for name in ("popularity", "model"):
+            assert 0 <= row[f"{name}_precision_at_k"] <= row[f"{name}_hit_at_k"] <= 1
+        assert row["hidden_pairs"] == math.ceil(0.2 * row["pairs"])
+    cover = recommender.recommendation_coverage(spark, folder).toPandas()
+    for _, part in cover.groupby("segment"):
+        whole, categories = part[part.scope == "catalogue"], part[part.scope == "category"]
+        for column in ("catalogue_products", "recommended_products"):
+            assert whole[column].tolist() == [categories[column].sum()]
+        assert (part.recommended_products <= part.catalogue_products).all()
