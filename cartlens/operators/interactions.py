@@ -160,10 +160,15 @@ def encode_ids(pairs: DataFrame) -> DataFrame:
     return pairs.join(users, ["segment", "user_id"]).join(products, ["segment", "product_id"])
 
 
+def encoded_weights(ev: DataFrame) -> DataFrame:
+    """Pairs of both segments with dense codes and one column for each kind of weight."""
+    pairs = segmented_pairs(ev).select("segment", "user_id", "product_id", *[_weight(kind).alias(kind) for kind in WEIGHT_KINDS])
+    return encode_ids(pairs)
+
+
 def encoded_view_ratios(ev: DataFrame) -> DataFrame:
     """View-ratio pairs of both segments with dense codes."""
-    pairs = segment_weights(ev, "view_ratio").withColumnRenamed("weight", "view_ratio")
-    return encode_ids(pairs).select("segment", "user_id", "product_id", "view_ratio", "user_code", "product_code")
+    return encoded_weights(ev).select("segment", "user_id", "product_id", "view_ratio", "user_code", "product_code")
 
 
 def translate_ids(encoded: DataFrame) -> DataFrame:

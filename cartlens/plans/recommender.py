@@ -1,20 +1,24 @@
 """Recommender jobs: per-segment ALS fit, serving, explanations, offline evaluation and tuning.
 
-Both segments train on their view-ratio matrix (``encode_ids`` codes).  The
-coded pairs are checkpointed once per job, since every fit, split and score
-reads them.  ``model_settings`` and ``search_space`` are small parameter
-tables (one row per segment or space) and are read on the driver.
+Each segment trains on the weights that its settings name.  The coded pairs are
+checkpointed once per job, since every fit, split and score reads them.
+``model_settings`` and ``search_space`` are small parameter tables (one row per
+segment or space) and are read on the driver.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import interactions, segments
+from cartlens.operators.cleaning import clean_events
+from cartlens.plans import ingest
 from cartlens.plans.analytics import events
-from cartlens.recommend import evaluation, serving, tuning
+from cartlens.recommend import evaluation, serving, tuning, user_solutions
 from cartlens.recommend.als import AlsSettings, factor_table, fit_als
 from cartlens.session import checkpoint_root, load_table, scratch_path
 
@@ -25,10 +29,10 @@ SPLIT_SEED = 42
 
 
 def _coded_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Cleaned log and its checkpointed coded view-ratio pairs of both segments."""
+    """Cleaned log and its checkpointed coded pairs of both segments, with every kind of weight."""
     checkpoint_root(spark)
     ev = events(spark, data_dir)
-    coded = interactions.encoded_view_ratios(ev).checkpoint(eager=True)
+    coded = interactions.encoded_weights(ev).checkpoint(eager=True)
     return ev, coded
 
 
@@ -56,7 +60,7 @@ def _serve(model: ALSModel, pairs: DataFrame, segment: str, n: int, users: DataF
 
 
 def als_fit(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Fit and save one implicit ALS model per segment; return both sides' factors keyed by id."""
+    """Fit and save one implicit ALS model per segment, with its product codes; return both sides' factors keyed by id."""
     _, coded = _coded_pairs(spark, data_dir)
     out = out_path or scratch_path(spark, "als_models")
     tables = []
@@ -64,8 +68,9 @@ def als_fit(spark: SparkSession, data_dir: str, out_path: str | None = None) ->
         pairs = coded.where(F.col("segment") == row["segment"])
         model = fit_als(pairs, AlsSettings.from_row(row))
         model.write().save(f"{out}/{row['segment']}")
+        _maps(pairs)[1].write.parquet(f"{out}/{row['segment']}-products")
         tables.append(factor_table(model, pairs, row["segment"]))
-    return tables[0].unionByName(tables[1]) if len(tables) == 2 else _union(tables)
+    return _union(tables)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -112,38 +117,89 @@ def segment_recommendations(spark: SparkSession, data_dir: str, out_path: str |
     return spark.read.parquet(f"{out}/recommendations")
 
 
-def explain_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contributions of each user's history products to their top recommendation's score."""
+def _explained(spark: SparkSession, data_dir: str, n_recs: int | None, top: int) -> DataFrame:
+    """The ``top`` contributions to the score of each user's first ``n_recs`` recommendations (default: all served)."""
     ev, coded = _coded_pairs(spark, data_dir)
-    lookup = segments.item_lookup(ev)
     parts = []
     for row in _settings(spark, data_dir):
-        seg = row["segment"]
-        pairs = coded.where(F.col("segment") == seg)
+        pairs = coded.where(F.col("segment") == row["segment"])
         settings = AlsSettings.from_row(row)
         model = fit_als(pairs, settings)
-        history = pairs.select("user_code", "product_code")
-        best = serving.recommend_unseen(model, history, 1).where(F.col("rank") == 1)
-        explained = serving.explain_scores(
-            pairs.select("segment", "user_code", "product_code", F.col("view_ratio").alias("weight")),
-            best.select(F.lit(seg).alias("segment"), "user_code", "product_code"),
-            model.itemFactors,
-            settings.alpha,
-            settings.reg_param,
-            settings.factors,
+        history = pairs.select("user_code", "product_code", F.col(settings.weight).alias("weight"))
+        # Stored: the solutions and the ranks both read it.
+        served = serving.recommend_unseen(model, history, n_recs or int(row["n_recs"])).checkpoint(eager=True)
+        explained = user_solutions.explain_scores(
+            history, served.select("user_code", "product_code"), model.itemFactors, settings.alpha, settings.reg_param, top
         )
-        user_map, product_map = _maps(pairs)
-        target = best.join(product_map, "product_code").select("user_code", F.col("product_id"))
-        hist_map = product_map.select(F.col("product_code").alias("history_product_code"), F.col("product_id").alias("history_product_id"))
+        users, products = _maps(pairs)
+        reasons = products.select(F.col("product_code").alias("history_product_code"), F.col("product_id").alias("history_product_id"))
         parts.append(
-            explained.join(user_map, "user_code").join(target, "user_code").join(hist_map, "history_product_code")
+            explained.drop("rank")
+            .join(served.select("user_code", "product_code", "rank"), ["user_code", "product_code"])
+            .join(users, "user_code")
+            .join(products, "product_code")
+            .join(reasons, "history_product_code")
+            .withColumn("segment", F.lit(row["segment"]))
         )
-    out = _union(parts).join(lookup.withColumnRenamed("product_id", "history_product_id"), "history_product_id", "left")
-    return out.select(
+    lookup = segments.item_lookup(ev).withColumnRenamed("product_id", "history_product_id")
+    return _union(parts).join(lookup, "history_product_id", "left")
+
+
+def explain_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributions of each user's history products to their top recommendation's score."""
+    return _explained(spark, data_dir, n_recs=1, top=10).select(
         "segment", "user_id", "product_id", "history_product_id", "category_code", "brand", "weight", "contribution", "total_score"
     )
 
 
+def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every served recommendation with the past product that speaks most for it ('because you viewed ...')."""
+    return _explained(spark, data_dir, n_recs=None, top=1).select(
+        "segment",
+        "user_id",
+        "rank",
+        "product_id",
+        F.col("history_product_id").alias("reason_product_id"),
+        F.col("category_code").alias("reason_category_code"),
+        F.col("brand").alias("reason_brand"),
+        "contribution",
+        "total_score",
+    )
+
+
+def recommend_new_shoppers(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Recommendations for shoppers who first appear in a new CSV delivery, from the models already fitted.
+
+    ``models`` is the folder where ``als_fit`` saved them; without one they are
+    fitted and saved first.  A new shopper's vector is solved from the products
+    of their history that the model knows; who has none gets no rows.
+    """
+    if models is None:
+        models = scratch_path(spark, "als_models")
+        als_fit(spark, data_dir, models)
+    delivered = clean_events(ingest.read_event_csv(spark, data_dir).withColumn("event_seq", F.lit(None).cast("bigint")))
+    known = load_table(spark, data_dir, "shop_events").select("user_id").distinct()
+    weights = interactions.encoded_weights(delivered.join(known, "user_id", "left_anti")).drop("product_code").checkpoint(eager=True)
+    parts = []
+    for row in _settings(spark, data_dir):
+        settings = AlsSettings.from_row(row)
+        model = ALSModel.load(f"{models}/{row['segment']}")
+        products = spark.read.parquet(f"{models}/{row['segment']}-products")
+        history = weights.where(F.col("segment") == row["segment"]).join(products, "product_id").select(
+            "user_id", "user_code", "product_id", "product_code", F.col(settings.weight).alias("weight")
+        )
+        vectors = user_solutions.user_vectors(
+            history.select("user_code", "product_code", "weight"), model.itemFactors, settings.alpha, settings.reg_param
+        ).checkpoint(eager=True)
+        recs = serving.best_unseen(vectors, model.itemFactors, history.select("user_code", "product_code"), int(row["n_recs"]))
+        users = history.select("user_code", "user_id").distinct()
+        parts.append(recs.join(users, "user_code").join(products, "product_code").withColumn("segment", F.lit(row["segment"])))
+    lookup = segments.item_lookup(events(spark, data_dir))
+    return _union(parts).join(lookup, "product_id", "left").select(
+        "segment", "user_id", "rank", "product_id", "score", "category_code", "brand"
+    )
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     _, coded = _coded_pairs(spark, data_dir)
     split = evaluation.holdout_split(coded.select("segment", "user_id", "product_id", "view_ratio"), HOLDOUT_FRACTION, SPLIT_SEED)
@@ -233,6 +289,19 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
+def compare_training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit and precision at 10 of models trained on view counts and on view ratios, on one split and one sample."""
+    _, coded = _coded_pairs(spark, data_dir)
+    parts = []
+    for row in _settings(spark, data_dir):
+        ctx = _SegmentEvaluation(coded, row["segment"])
+        sizes = ctx.split.groupBy("segment").agg(F.count("*").alias("pairs"), F.count_if("is_holdout").alias("hidden_pairs"))
+        for kind in interactions.WEIGHT_KINDS:
+            scores = ctx.metrics(ctx.fit(replace(AlsSettings.from_row(row), weight=kind)))
+            parts.append(sizes.join(scores, "segment").withColumn("weight_kind", F.lit(kind)))
+    return _union(parts).select("segment", "weight_kind", "pairs", "hidden_pairs", "draws", "hit_at_k", "precision_at_k")
+
+
 def evaluate_popularity_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit and precision at 10 of the popularity baseline and the fitted model, on one split and one sample."""
     _, coded = _coded_pairs(spark, data_dir)

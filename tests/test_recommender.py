@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.plans import recommender
-from cartlens.recommend import evaluation, serving, tuning
+from cartlens.recommend import evaluation, serving, tuning, user_solutions
 from cartlens.recommend.als import AlsSettings, fit_als
 
 
@@ -103,27 +103,35 @@ def test_recommend_unseen_matches_scoring_every_item(fitted):
     assert set(got.user_code) == set(seen)
 
 
-def test_explanations_add_up_to_the_model_score(spark, fitted):
+@pytest.mark.parametrize("long_history", [4096, 3])
+def test_explanations_add_up_to_the_model_score(fitted, monkeypatch, long_history):
+    monkeypatch.setattr(user_solutions, "LONG_HISTORY", long_history)
+    monkeypatch.setattr(user_solutions, "ROWS_PER_BLOCK", 50)
     pairs, model, users, items = fitted
-    history = pairs.select("user_code", "product_code")
-    best = serving.recommend_unseen(model, history, 1).where(F.col("rank") == 1)
-    explained = serving.explain_scores(
-        pairs.select("segment", "user_code", "product_code", F.col("view_ratio").alias("weight")),
-        best.select(F.lit("converted").alias("segment"), "user_code", "product_code"),
-        model.itemFactors,
-        4.0,
-        0.01,
-        6,
-        top=100000,
-    ).toPandas()
-    target = dict(best.select("user_code", "product_code").collect())
-    assert set(explained.user_code) == set(target)
-    for user, part in explained.groupby("user_code"):
-        score = float(items[target[user]] @ users[user])
+    history = pairs.select("user_code", "product_code", F.col("view_ratio").alias("weight"))
+    served = serving.recommend_unseen(model, history, 3).select("user_code", "product_code").cache()
+    explained = user_solutions.explain_scores(history, served, model.itemFactors, 4.0, 0.01, top=100000).toPandas()
+    lengths = history.groupBy("user_code").count().toPandas().set_index("user_code")["count"].to_dict()
+    groups = explained.groupby(["user_code", "product_code"])
+    assert set(groups.groups) == {tuple(r) for r in served.collect()}
+    for (user, product), part in groups:
+        score = float(items[product] @ users[user])
+        assert len(part) == lengths[user]
         assert part.total_score.iloc[0] == pytest.approx(score, rel=1e-3, abs=1e-4)
         assert part.contribution.sum() == pytest.approx(score, rel=1e-3, abs=1e-4)
 
 
+@pytest.mark.parametrize("long_history", [4096, 3])
+def test_vectors_of_known_users_equal_the_fitted_ones(fitted, monkeypatch, long_history):
+    monkeypatch.setattr(user_solutions, "LONG_HISTORY", long_history)
+    pairs, model, users, _ = fitted
+    history = pairs.select("user_code", "product_code", F.col("view_ratio").alias("weight"))
+    solved = {r["id"]: r["features"] for r in user_solutions.user_vectors(history, model.itemFactors, 4.0, 0.01).collect()}
+    assert set(solved) == set(users)
+    for user, features in solved.items():
+        assert features == pytest.approx(users[user], rel=1e-3, abs=1e-4)
+
+
 class _Factors:
     """A stand-in for a fitted model with given factors."""
 
@@ -186,3 +194,41 @@ def test_reports_compare_baseline_and_model_and_cover_the_catalogue(spark, data_
         for column in ("catalogue_products", "recommended_products"):
             assert whole[column].tolist() == [categories[column].sum()]
         assert (part.recommended_products <= part.catalogue_products).all()
+
+
+def test_every_recommendation_gets_a_reason_from_the_history(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    served = recommender.recommend_products(spark, folder).toPandas().set_index(["segment", "user_id", "rank"]).sort_index()
+    reasons = recommender.recommendation_reasons(spark, folder).toPandas().set_index(["segment", "user_id", "rank"]).sort_index()
+    assert served.index.equals(reasons.index)
+    assert (served.product_id == reasons.product_id).all()
+    assert np.allclose(served.score, reasons.total_score, atol=1e-4)
+    seen = set(recommender._coded_pairs(spark, folder)[1].select("user_id", "product_id").toPandas().itertuples(index=False, name=None))
+    users = reasons.index.get_level_values("user_id")
+    assert set(zip(users, reasons.reason_product_id)) <= seen
+    assert not set(zip(users, reasons.product_id)) & seen
+
+
+def test_new_shoppers_get_the_best_products_outside_their_history(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    got = recommender.recommend_new_shoppers(spark, folder).toPandas().sort_values(["segment", "user_id", "rank"])
+    delivered = {(r["user_id"], r["product_id"]) for r in recommender.ingest.read_event_csv(spark, folder).collect()}
+    known = {r["user_id"] for r in recommender.load_table(spark, folder, "shop_events").select("user_id").distinct().collect()}
+    assert len(got) and not set(got.user_id) & known
+    assert set(got.user_id) <= {user for user, _ in delivered}
+    assert not set(zip(got.user_id, got.product_id)) & delivered
+    for _, part in got.groupby(["segment", "user_id"]):
+        assert part["rank"].tolist() == list(range(1, 11))
+        assert part.score.is_monotonic_decreasing
+
+
+def test_training_weights_are_compared_on_one_split(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    got = recommender.compare_training_weights(spark, folder).toPandas()
+    fitted = recommender.evaluate_model(spark, folder).toPandas().set_index("segment")
+    assert len(got) == 4
+    for segment, part in got.groupby("segment"):
+        assert len(part[["pairs", "hidden_pairs", "draws"]].drop_duplicates()) == 1
+        ratio = part[part.weight_kind == "view_ratio"].iloc[0]
+        assert ratio.hit_at_k == pytest.approx(fitted.hit_at_k[segment])
+        assert ratio.precision_at_k == pytest.approx(fitted.precision_at_k[segment])
