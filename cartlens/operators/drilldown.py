@@ -48,15 +48,15 @@ def user_active_span(ev: DataFrame, by: tuple[str, ...] = ("date", "hour")) -> D
     )
 
 
-def user_top_category_brands(ev: DataFrame, n: int = 10) -> DataFrame:
-    """Each user's most frequent (category code, brand) pairs; rows missing either are left out."""
+def user_top_category_brands(ev: DataFrame, n: int = 10, by: tuple[str, ...] = ()) -> DataFrame:
+    """The most frequent (category code, brand) pairs per user and bucket; rows missing either are left out."""
     counts = (
         ev.where(F.col("category_code").isNotNull() & F.col("brand").isNotNull())
-        .groupBy("user_id", "category_code", "brand")
+        .groupBy("user_id", *by, "category_code", "brand")
         .agg(F.count("*").alias("events"))
     )
-    top = top_n_per_group(counts, ["user_id"], [F.desc("events"), F.asc("category_code"), F.asc("brand")], n)
-    return top.select("user_id", F.col("rank").cast("int"), "category_code", "brand", "events")
+    top = top_n_per_group(counts, ["user_id", *by], [F.desc("events"), F.asc("category_code"), F.asc("brand")], n)
+    return top.select("user_id", *by, F.col("rank").cast("int"), "category_code", "brand", "events")
 
 
 def user_category_events(ev: DataFrame, n: int = 15) -> DataFrame:
@@ -71,9 +71,9 @@ def user_category_events(ev: DataFrame, n: int = 15) -> DataFrame:
     return top.select("user_id", F.col("rank").cast("int"), "category_code", "event_type", "events", F.col("code_events").cast("bigint"))
 
 
-def user_distinct_counts(ev: DataFrame) -> DataFrame:
-    """Per user: events, distinct products (all, viewed, purchased) and distinct sessions."""
-    return ev.groupBy("user_id").agg(
+def user_distinct_counts(ev: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per user and bucket: events, distinct products (all, viewed, purchased) and distinct sessions."""
+    return ev.groupBy("user_id", *by).agg(
         F.count("*").alias("events"),
         F.count_distinct("product_id").alias("products"),
         F.count_distinct(F.when(F.col("event_type") == "view", F.col("product_id"))).alias("viewed_products"),
@@ -82,6 +82,15 @@ def user_distinct_counts(ev: DataFrame) -> DataFrame:
     )
 
 
+def user_day_profile(ev: DataFrame, n: int = 10) -> DataFrame:
+    """Per user and date: the distinct counts, and the ``n`` most frequent category-brand pairs as one list."""
+    ranked = F.array_sort(F.collect_list(F.struct("rank", "category_code", "brand", "events")))
+    pairs = F.transform(ranked, lambda p: F.struct(p["category_code"].alias("category_code"), p["brand"].alias("brand"), p["events"].alias("events")))
+    top = user_top_category_brands(ev, n, by=("date",)).groupBy("user_id", "date").agg(pairs.alias("top_category_brands"))
+    counts = user_distinct_counts(ev, by=("date",)).join(top, ["user_id", "date"], "left")
+    return counts.withColumn("top_category_brands", F.coalesce("top_category_brands", F.array().cast("array<struct<category_code: string, brand: string, events: bigint>>")))
+
+
 def user_conversion_events(ev: DataFrame) -> DataFrame:
     """Every event that is not exactly a view."""
     return ev.where(~F.col("event_type").eqNullSafe("view"))

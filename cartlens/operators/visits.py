@@ -9,8 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.money import cents
+from cartlens.functions.ranking import top_n_per_group
 from cartlens.operators.metrics import step_conversion
 
+# A session with more products is joined in parts of about this many.
+PRODUCTS_PER_PART = 512
+
 FUNNEL = {"view": "viewed", "cart": "carted", "purchase": "purchased"}
 
 
@@ -86,3 +90,23 @@ def compare_date_ranges(ev: DataFrame, ranges: Sequence[tuple[dt.date, dt.date]]
         F.coalesce(F.col("spent").cast("double"), F.lit(0.0)).alias("revenue"),
         F.bround(F.avg(F.coalesce("active_users", F.lit(0))).over(every), 0).cast("bigint").alias("mean_active_users"),
     )
+
+
+def products_viewed_together(ev: DataFrame, n: int = 10) -> DataFrame:
+    """``product_id, rank, other_product_id, sessions``: the ``n`` products most often viewed in the same sessions.
+
+    Each pair of products is counted once, lower id first, and listed under both
+    afterwards.  The products of a very long session are dealt into parts, each
+    of which meets all of the session's products in a task of its own.
+    """
+    seen = ev.where((F.col("event_type") == "view") & F.col("user_session").isNotNull()).select("user_session", "product_id").distinct()
+    parts = seen.groupBy("user_session").agg((F.floor(F.count("*") / PRODUCTS_PER_PART) + 1).alias("parts")).where(F.col("parts") > 1)
+    seen = seen.join(parts, "user_session", "left").fillna(1, ["parts"])
+    lower = seen.select("user_session", F.pmod(F.xxhash64("product_id"), "parts").alias("part"), F.col("product_id").alias("a"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")
+    higher = seen.select("user_session", every_part, F.col("product_id").alias("b"))
+    pairs = lower.join(higher, ["user_session", "part"]).where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("sessions"))
+    both = F.array(*[F.struct(F.col(x).alias("product_id"), F.col(y).alias("other_product_id")) for x, y in ("ab", "ba")])
+    listed = pairs.select(F.inline(both), "sessions")
+    top = top_n_per_group(listed, ["product_id"], [F.desc("sessions"), F.asc("other_product_id")], n)
+    return top.select("product_id", F.col("rank").cast("int"), "other_product_id", "sessions")

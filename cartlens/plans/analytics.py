@@ -102,6 +102,11 @@ def user_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return drilldown.user_distinct_counts(events(spark, data_dir))
 
 
+def user_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's day: distinct products and sessions, and what they looked at most."""
+    return drilldown.user_day_profile(events(spark, data_dir))
+
+
 def user_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drilldown.user_profile_report(events(spark, data_dir))
 
@@ -474,6 +479,27 @@ SELECT user_id, count(*) AS events, count(DISTINCT product_id) AS products,
        count(DISTINCT user_session) AS sessions
 FROM ev GROUP BY user_id"""
 
+USER_DAY_PROFILE_SQL = CLEAN_EVENTS_SQL + """,
+counts AS (
+  SELECT user_id, date, category_code, brand, count(*) AS events
+  FROM ev WHERE category_code IS NOT NULL AND brand IS NOT NULL GROUP BY ALL
+),
+pairs AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, date ORDER BY events DESC, category_code, brand) AS rank FROM counts
+),
+top AS (
+  SELECT user_id, date, list({'category_code': category_code, 'brand': brand, 'events': events} ORDER BY rank) AS top_category_brands
+  FROM pairs WHERE rank <= 10 GROUP BY ALL
+),
+days AS (
+  SELECT user_id, date, count(*) AS events, count(DISTINCT product_id) AS products,
+         count(DISTINCT product_id) FILTER (WHERE event_type = 'view') AS viewed_products,
+         count(DISTINCT product_id) FILTER (WHERE event_type = 'purchase') AS purchased_products,
+         count(DISTINCT user_session) AS sessions
+  FROM ev GROUP BY ALL
+)
+SELECT days.*, coalesce(top_category_brands, []) AS top_category_brands FROM days LEFT JOIN top USING (user_id, date)"""
+
 USER_PROFILE_SQL = CLEAN_EVENTS_SQL + """,
 daily AS (SELECT user_id, date, count(*) AS n FROM ev GROUP BY user_id, date),
 busy AS (

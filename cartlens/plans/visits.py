@@ -39,6 +39,11 @@ def compare_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.compare_date_ranges(events(spark, data_dir), ranges)
 
 
+def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What shoppers also viewed: ten products for each product page, for visitors without a history too."""
+    return visits.products_viewed_together(events(spark, data_dir))
+
+
 SESSION_FUNNEL_SQL = CLEAN_EVENTS_SQL + """,
 firsts AS (
   SELECT user_session, event_type, event_time, event_seq,
@@ -118,3 +123,14 @@ t AS (
   FROM (VALUES {_RANGES}) AS r(range_start, range_end) LEFT JOIN ev ON date BETWEEN range_start AND range_end GROUP BY ALL
 )
 SELECT *, CAST(round_even(avg(active_users) OVER (), 0) AS BIGINT) AS mean_active_users FROM t"""
+
+VIEWED_TOGETHER_SQL = CLEAN_EVENTS_SQL + """,
+seen AS (SELECT DISTINCT user_session, product_id FROM ev WHERE event_type = 'view' AND user_session IS NOT NULL),
+pairs AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS sessions
+  FROM seen a JOIN seen b ON a.user_session = b.user_session AND a.product_id <> b.product_id GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY sessions DESC, other_product_id) AS INTEGER) AS rank FROM pairs
+)
+SELECT product_id, rank, other_product_id, sessions FROM ranked WHERE rank <= 10"""

@@ -28,11 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.money import cents
 from cartlens.operators.cleaning import clean_events
-from cartlens.schema import CLEAN_EVENT_COLUMNS, EVENT_SCHEMA
+from cartlens.schema import CLEAN_EVENT_COLUMNS, CONVERSION_TYPES, EVENT_SCHEMA
 from cartlens.sources import csv_lines
 from cartlens.streaming.sinks import BatchUpsertSink, SplitBatchSink, latest_rows, read_batches
 
-LINE_SCHEMA = "file_name string, line_no bigint, line string"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -71,12 +70,9 @@ def event_stream(spark: SparkSession, landing: str, max_files_per_trigger: int =
 
 
 def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 16) -> DataFrame:
-    """Delivered CSV files as ``file_name, line_no, line`` tables (Parquet), as they land."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
+    """Lines of delivered CSV files as they land, with their file and the block of it they were read from."""
+    text = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger).text(landing)
+    return csv_lines.lines_with_block(text)
 
 
 # ---------------------------------------------------------------------------
@@ -113,10 +109,10 @@ def read_clean_events(spark: SparkSession, out: str) -> DataFrame:
 def start_csv_ingest(
     spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Parse landed line files once each; valid rows to ``<out>/valid``, bad lines to ``<out>/quarantine``."""
+    """Parse each landed CSV file once; valid rows to ``<out>/valid``, bad lines to ``<out>/quarantine``."""
     sink = SplitBatchSink(
         out,
-        prepare=csv_lines.parse_event_lines,
+        prepare=lambda batch: csv_lines.parse_event_lines(csv_lines.number_lines(batch)),
         routes={"valid": csv_lines.valid_events, "quarantine": csv_lines.quarantined_lines},
     )
     writer = line_stream(spark, landing).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -249,3 +245,20 @@ def read_session_summary(spark: SparkSession, out: str) -> DataFrame:
         F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(38,2)")).cast("double").alias("revenue"),
         F.count("*").alias("products"),
     )
+
+
+def membership_updates(ev: DataFrame) -> DataFrame:
+    """Running flag per user: whether any cart or purchase has arrived."""
+    converted = F.bool_or(F.col("event_type").isin(*CONVERSION_TYPES))
+    return ev.groupBy("user_id").agg(F.coalesce(converted, F.lit(False)).alias("converted"))
+
+
+def start_segment_membership(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    return _start_upserts(membership_updates(clean_events(event_stream(spark, landing))), out, checkpoint, trigger)
+
+
+def read_segment_membership(spark: SparkSession, out: str) -> DataFrame:
+    """One row per user seen so far: converted or not."""
+    return latest_rows(read_batches(spark, out, "user_id bigint, converted boolean"), ["user_id"])

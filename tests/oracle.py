@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("shop_events", "event_csv_lines", "order_log", "search_space", "model_settings")
@@ -24,6 +25,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from cartlens.operators import metrics
+from cartlens.operators import metrics, visits
 from cartlens.plans import analytics as A
 from cartlens.plans import features as X
 from cartlens.plans import visits as V
@@ -30,6 +30,7 @@ CASES = {
     "user_top_category_brands": (A.user_top_category_brands, A.USER_TOP_CATEGORY_BRANDS_SQL),
     "user_category_events": (A.user_category_events, A.USER_CATEGORY_EVENTS_SQL),
     "user_distinct_counts": (A.user_distinct_counts, A.USER_DISTINCT_COUNTS_SQL),
+    "user_day_profile": (A.user_day_profile, A.USER_DAY_PROFILE_SQL),
     "user_profile_report": (A.user_profile_report, A.USER_PROFILE_SQL),
     "user_conversion_events": (A.user_conversion_events, A.NON_VIEW_EVENTS_SQL),
     "events_by_user": (A.events_by_user, A.EVENTS_NUMBERED_BY_USER_SQL),
@@ -75,6 +76,7 @@ CASES |= {
     "session_conversion": (V.session_conversion, V.SESSION_CONVERSION_SQL),
     "category_conversion": (V.category_conversion, V.CATEGORY_CONVERSION_SQL),
     "weekly_cohort_retention": (V.weekly_cohort_retention, V.WEEKLY_RETENTION_SQL),
+    "products_viewed_together": (V.products_viewed_together, V.VIEWED_TOGETHER_SQL),
     "compare_date_ranges": (V.compare_date_ranges, V.DATE_RANGES_SQL),
 }
 CASES.update({name: (getattr(X, name), sql) for name, sql in getattr(X, "ORACLES", {}).items()})
@@ -92,3 +94,9 @@ def test_kpi_report_of_an_empty_log_has_one_row(spark, data_root):
     ev = A.events(spark, os.path.join(data_root, "odd")).limit(0)
     row = metrics.kpi_report(ev).first()
     assert (row["visitors"], row["revenue"], row["mean_daily_active_users"]) == (0, 0.0, None)
+
+
+def test_long_sessions_are_joined_in_parts(spark, data_root, monkeypatch):
+    monkeypatch.setattr(visits, "PRODUCTS_PER_PART", 3)
+    data_dir = os.path.join(data_root, "odd")
+    assert_same_rows(V.products_viewed_together(spark, data_dir), V.VIEWED_TOGETHER_SQL, data_dir)

@@ -92,26 +92,30 @@ def test_session_summary_from_arrivals_in_any_order(spark):
     assert (s2["user_id"], s2["events"], s2["products"], s2["revenue"]) == (2, 2, 2, 241.99)
 
 
+def test_membership_follows_carts_and_purchases(spark):
+    out = _run_two_waves(spark, jobs.start_segment_membership)
+    got = dict(jobs.read_segment_membership(spark, out).collect())
+    assert got == {1: True, 2: True, 3: False, 4: False}
+
+
 def test_csv_ingest_takes_each_file_once(spark):
     root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
     landing, out, ck = f"{root}/landing", f"{root}/out", f"{root}/checkpoint"
     header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
     # Made-up delivered lines, valid and broken.
-    files = [
-        [
-            ("a.csv", 1, header),
-            ("a.csv", 2, "2025-10-01 00:00:00 UTC,view,1,2,x.y,b,1.5,3,s\r"),
-            ("a.csv", 3, "2025-10-01 00:00:00 UTC,view,1,2,x.y,b,1.5,3,s"),
-            ("a.csv", 4, "2025-10-01 00:00:00 UTC,click,1,2,,,1.5,3,s"),
-        ],
-        [
-            ("b.csv", 1, '2025-10-02 00:00:00 UTC,cart,4,5,"p,q",,2,6,'),
-            ("b.csv", 2, ""),
-            ("b.csv", 3, "2025-10-02 00:00:00 UTC,cart,4,5"),
+    files = {
+        "a.csv": [
+            header,
+            "2025-10-01 00:00:00 UTC,view,1,2,x.y,b,1.5,3,s\r",
+            "2025-10-01 00:00:00 UTC,view,1,2,x.y,b,1.5,3,s",
+            "2025-10-01 00:00:00 UTC,click,1,2,,,1.5,3,s",
         ],
-    ]
-    for f in files:
-        spark.createDataFrame(f, jobs.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        "b.csv": ['2025-10-02 00:00:00 UTC,cart,4,5,"p,q",,2,6,', "", "2025-10-02 00:00:00 UTC,cart,4,5"],
+    }
+    os.mkdir(landing)
+    for name, lines in files.items():
+        with open(f"{landing}/{name}", "w", newline="") as file:
+            file.write("\n".join(lines) + "\n")
         jobs.drain(jobs.start_csv_ingest(spark, landing, out, ck))
     jobs.drain(jobs.start_csv_ingest(spark, landing, out, ck))
     valid = sorted((r["file_name"], r["line_no"]) for r in jobs.read_ingested(spark, out).collect())
