@@ -99,7 +99,7 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document and of an edited copy, and how alike they and the next document are."""
+    """Fingerprint and anchors of every document and of an edited copy, and how alike they and the next document are."""
     compared = syncmers.compare_with_next(load_table(spark, data_dir, "documents"))
     return compared.select(
         "doc_id",
@@ -107,6 +107,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         syncmers.as_text(F.col("own")).alias("fingerprint"),
         syncmers.as_text(F.col("of_edited")).alias("edited_fingerprint"),
+        "anchors",
+        "edited_anchors",
         "near_edited",
         "near_next",
     )

@@ -3,8 +3,8 @@
 A document is cut into short tokens. A run of tokens is an anchor when the
 least of its inner runs, by hash, lies at one of its ends. Whether a run is an
 anchor depends on nothing around it, so two documents that share a passage
-share its anchors, wherever it stands. A fingerprint is the set of the smallest
-anchor hashes.
+share its anchors, wherever it stands. A fingerprint is the set of all anchor
+hashes of a document; the anchors themselves also say where each hash stands.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 TOKEN = r"[^\x20\x09-\x0D]{1,8}"
 RUN_TOKENS = 5
 INNER_TOKENS = 2
-FINGERPRINT_HASHES = 128
 DOCUMENTS_PER_RANGE = 2000
 MAX_RANGES = 1 << 16
 
@@ -51,18 +50,14 @@ def syncmers(text: Column, run: int = RUN_TOKENS, inner: int = INNER_TOKENS) ->
     return _let(_let(tokens, hashes), anchors)
 
 
-def fingerprint(text: Column, size: int = FINGERPRINT_HASHES) -> Column:
-    """The ``size`` smallest different anchor hashes of a text, ascending; null counts as empty."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(syncmers(text), lambda a: a["hash"]))), 1, size)
+def fingerprint(anchors: Column) -> Column:
+    """All different hashes of a text's anchors, ascending."""
+    return F.sort_array(F.array_distinct(anchors["hash"]))
 
 
-def likeness(a: Column, b: Column, size: int = FINGERPRINT_HASHES) -> Column:
-    """Estimated share of anchors that two fingerprints have in common, 0 to 1; exact for short texts.
-
-    Of the smallest hashes of both together, the share that is in both.
-    """
-    shared = F.array_intersect(a, b)
-    return _let(F.slice(F.sort_array(F.array_union(a, b)), 1, size), lambda both: F.size(F.array_intersect(both, shared)) / F.size(both))
+def likeness(a: Column, b: Column) -> Column:
+    """Share of the hashes in two fingerprints that are in both, 0 to 1."""
+    return _let(F.size(F.array_intersect(a, b)), lambda shared: shared / (F.size(a) + F.size(b) - shared))
 
 
 def as_text(hashes: Column) -> Column:
@@ -105,21 +100,33 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     The edited text is the first half of the text followed by as many
     characters from the start of the next one as the second half had. One row
-    per row of ``docs``: id, ``n_chars``, ``edited`` (the text), the
-    fingerprints ``own`` and ``of_edited`` and their ``near_edited``, and
-    ``near_next``, the likeness to the next text. Null texts count as empty.
+    per row of ``docs``: id, ``n_chars``, ``edited`` (the text), the anchors of
+    both (``anchors``, ``edited_anchors``), their fingerprints ``own`` and
+    ``of_edited`` and the likeness of these, ``near_edited``, and ``near_next``,
+    the likeness to the next text. Null texts count as empty. Only texts are
+    moved between tasks, as anchors take more room than they do.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    pairs = with_next(texts.withColumn("own", fingerprint(F.col("text"))), "id", ["text", "own"])
+    pairs = with_next(texts, "id", ["text"])
     size = F.char_length("text")
     replaced = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - replaced), F.substring("next_text", F.lit(1), replaced))
-    made = pairs.select("id", size.cast("bigint").alias("n_chars"), "own", "next_own", edited.alias("edited"))
-    printed = made.withColumn("of_edited", fingerprint(F.col("edited")))
+    made = pairs.select("id", size.cast("bigint").alias("n_chars"), "text", "next_text", edited.alias("edited"))
+    anchored = made.select(
+        "id",
+        "n_chars",
+        "edited",
+        syncmers(F.col("text")).alias("anchors"),
+        syncmers(F.col("edited")).alias("edited_anchors"),
+        fingerprint(syncmers(F.col("next_text"))).alias("next_own"),
+    )
+    printed = anchored.select("*", fingerprint(F.col("anchors")).alias("own"), fingerprint(F.col("edited_anchors")).alias("of_edited"))
     return printed.select(
         F.col("id").alias(id_col),
         "n_chars",
         "edited",
+        "anchors",
+        "edited_anchors",
         "own",
         "of_edited",
         likeness(F.col("own"), F.col("of_edited")).alias("near_edited"),

@@ -49,6 +49,28 @@ def test_each_text_is_compared_with_the_next_and_an_edited_one(spark):
     assert syncmers.compare_with_next(rows.limit(0)).collect() == []
 
 
+def plain_runs(text):
+    tokens = re.findall(r"[^\x20\x09-\x0D]{1,8}", text)
+    return {tuple(tokens[i : i + 5]) for i in plain_anchors(text)}
+
+
+def test_likeness_counts_every_anchor_of_long_texts(spark):
+    # Made-up texts of some thousand words that share a passage.
+    passage = " ".join(f"p{n}" for n in range(300))
+    texts = [" ".join(f"a{n}" for n in range(3000)) + " " + passage, passage + " " + " ".join(f"b{n}" for n in range(5000))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in syncmers.compare_with_next(rows).collect()}
+    for n, text in enumerate(texts):
+        own, edited, following = (plain_runs(t) for t in (text, found[n]["edited"], texts[1 - n]))
+        assert len(found[n]["own"]) == len(own)
+        assert found[n]["near_edited"] == pytest.approx(len(own & edited) / len(own | edited))
+        assert found[n]["near_next"] == pytest.approx(len(own & following) / len(own | following))
+        assert [a["position"] for a in found[n]["edited_anchors"]] == plain_anchors(found[n]["edited"])
+    places = [{a["hash"]: a["position"] for a in found[n]["anchors"]} for n in (0, 1)]
+    # The passage begins at token 3000 of one text and at token 0 of the other.
+    assert {places[0][h] - places[1][h] for h in places[0].keys() & places[1].keys()} == {3000}
+
+
 WEIGHTS = [5.0, 2.0, 1.0]
 
 
