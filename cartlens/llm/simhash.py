@@ -104,6 +104,24 @@ def _links(fingerprints: DataFrame, distance: int) -> DataFrame:
     return dealt.groupBy("call").applyInPandas(link, "a bigint, b bigint")
 
 
+def _rooted(docs: DataFrame, words_per_shingle: int, distance: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Rows ``(_id, _key, fp)`` of ``docs``, and each distinct ``fp`` with the ``root`` of its component.
+
+    ``_key`` is a hash of the text. A fingerprint also has its number of
+    ``rows`` and the ``first`` of them by id, one without an id coming last.
+    """
+    text_key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    prints = docs.select(F.col(id_col).alias("_id"), text_key.alias("_key"), simhash(F.col(text_col), words_per_shingle).alias("fp"))
+    prints = store(prints, "simhash")
+    first = F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_key")).alias("first")
+    distinct = store(prints.groupBy("fp").agg(first, F.count("*").alias("rows")), "distinct-simhash")
+    members = store(connected_components(_links(distinct.select("fp"), distance)), "simhash-components")
+    rooted = distinct.join(members, distinct["fp"] == members["node"], "left").select(
+        "fp", "first", "rows", F.coalesce("component", "fp").alias("root")
+    )
+    return prints, store(rooted, "rooted-simhash")
+
+
 def find_near_copies(
     docs: DataFrame, words_per_shingle: int, distance: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -117,14 +135,8 @@ def find_near_copies(
     texts are linked like any other. A null id is never a component's id unless
     the component has no other.
     """
-    prints = store(docs.select(F.col(id_col).alias("_id"), simhash(F.col(text_col), words_per_shingle).alias("fp")), "simhash")
-    distinct = store(prints.groupBy("fp").agg(F.min("_id").alias("first_id"), F.count("*").alias("rows")), "distinct-simhash")
-    members = store(connected_components(_links(distinct.select("fp"), distance)), "simhash-components")
-    rooted = distinct.join(members, distinct["fp"] == members["node"], "left").select(
-        "fp", "first_id", "rows", F.coalesce("component", "fp").alias("root")
-    )
-    rooted = store(rooted, "rooted-simhash")
-    roots = store(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("prints")), "component-ids")
+    prints, rooted = _rooted(docs, words_per_shingle, distance, id_col, text_col)
+    roots = store(rooted.groupBy("root").agg(F.min("first._id").alias("component_id"), F.count("*").alias("prints")), "component-ids")
     named = store(lookup(rooted, roots, "root", "prints", ["fp"]).select("fp", "component_id", "rows"), "named-simhash")
     return lookup(prints, named, "fp", "rows", ["_id"]).select(
         F.col("_id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id"
@@ -134,7 +146,13 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, words_per_shingle: int, distance: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one row left of every component: that whose id names it, once if it is repeated."""
-    found = find_near_copies(docs, words_per_shingle, distance, id_col, text_col)
-    first = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_first_id")).distinct()
-    return docs.join(first, null_safe(docs, first, [(id_col, "_first_id")]), "left_semi").dropDuplicates([id_col])
+    """``docs`` with one row left of every component: that whose id names it, once if it is repeated.
+
+    Rows are told apart by id and text, so different texts may share an id or have none.
+    """
+    _, rooted = _rooted(docs, words_per_shingle, distance, id_col, text_col)
+    first = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first._id", "first._key")
+    text_key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_key.alias("text_key"))
+    same = null_safe(keyed, first, [("id", "_id"), ("text_key", "_key")])
+    return keyed.join(first, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")

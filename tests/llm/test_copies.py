@@ -72,6 +72,21 @@ def test_near_copies_match_all_pairs(spark):
     assert sorted(r.doc_id for r in drop_near_copies(docs(spark, rows), 3, 4).collect()) == sorted(set(root))
 
 
+def test_one_row_of_each_near_copy_group_stays_without_unique_ids(spark):
+    # Made-up texts: near-copies, and different texts that have no id or share one.
+    draw = random.Random(5)
+    rows = []
+    for group in range(8):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(400)]
+        rows += [(None if group < 4 else 7, " ".join(words)), (None if group < 4 else 7, " ".join([*words, "more"]))]
+    rows.append(rows[0])
+    prints = [plain_fingerprint(t, 3) for _, t in rows]
+    root = plain_components(prints, 6)
+    kept = [r.text for r in drop_near_copies(docs(spark, rows), 3, 6).collect()]
+    assert len(set(root)) >= 8
+    assert sorted(root[[t for _, t in rows].index(t)] for t in kept) == sorted(set(root))
+
+
 def test_gray_index_links_what_brute_force_links():
     draw = np.random.default_rng(3)
     centres = draw.integers(0, 2**63, 30, dtype=np.uint64)
