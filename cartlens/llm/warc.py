@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm.tables import lookup, store
-from cartlens.llm.url_filter import url_host, url_path
+from cartlens.llm.url_filter import url_host
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -36,6 +36,12 @@ def payload_digest(payload: Column) -> Column:
     return F.concat(*[F.substring(F.lit(BASE32), place, F.lit(1)) for place in places])
 
 
+def _request_target(uri: Column) -> Column:
+    """Path and query string of a URL, as a request line names them; ``/`` stands for an empty path."""
+    target = F.regexp_extract(uri, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    return F.when(target.startswith("/"), target).otherwise(F.concat(F.lit("/"), target))
+
+
 def _record_id(kind: str, *of: Column) -> Column:
     digits = F.md5(F.to_json(F.struct(F.lit(kind).alias("kind"), *[c.alias(f"c{n}") for n, c in enumerate(of)])).cast("binary"))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
@@ -88,9 +94,7 @@ def write_archives(
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit("\r\n\r\n")
     )
-    ask = F.concat(
-        F.lit("GET "), F.when(url_path(uri) == "", F.lit("/")).otherwise(url_path(uri)), F.lit(" HTTP/1.1\r\nHost: "), url_host(uri), F.lit("\r\n\r\n")
-    )
+    ask = F.concat(F.lit("GET "), _request_target(uri), F.lit(" HTTP/1.1\r\nHost: "), url_host(uri), F.lit("\r\n\r\n"))
     answer = _record(
         F.when(revisits, F.lit("revisit")).otherwise(F.lit("response")),
         own,

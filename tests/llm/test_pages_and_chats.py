@@ -65,6 +65,14 @@ def test_archives_read_back_as_written(spark):
         assert captures.where("request IS NULL OR metadata IS NULL").isEmpty()
 
 
+def test_requests_name_path_and_query(spark):
+    targets = {"http://a.b/c?id=1#top": "/c?id=1", "http://a.b/c?id=2": "/c?id=2", "http://a.b?x=/y": "/?x=/y", "http://a.b#c?d": "/", "none": "/"}
+    path = scratch_path(spark, "archives")
+    write_archives(spark.createDataFrame([(n, u, u) for n, u in enumerate(targets)], "page_id bigint, url string, html string"), path)
+    requests = read_archives(spark, path).where("type = 'request'").collect()
+    assert {r["target_uri"]: r["http_head"].split(" ")[1] for r in requests} == targets
+
+
 def test_each_participant_is_the_assistant_once(spark):
     # An invented dialogue.
     turns = [(1, 2, "ben", "No.", "x"), (1, 0, "system", "Be kind.", "x"), (1, 1, "ann", "Tea?", "x"), (1, 1, "ann", "Tea?", "x"), (1, 3, "ann", None, "x"), (2, 0, "system", "alone", "x"), (None, 0, "cy", "é😀", "x"), (3, None, "di", "when?", "x")]
