@@ -73,10 +73,10 @@ def write_archives(
     """Write the captures of ``pages`` as gzip-compressed WARC files below ``path``.
 
     Null html is an empty payload. Of the pages with an equal payload of at
-    least ``min_revisit_bytes``, that with the smallest id keeps it, and the
-    others are written as revisits. Smaller payloads are always written. The
-    page's id goes into the metadata record. Rows that repeat an id and its
-    html are one capture.
+    least ``min_revisit_bytes``, that with the smallest id, then URL, keeps it,
+    and the others are written as revisits. Smaller payloads are always written.
+    The page's id goes into the metadata record. Rows that repeat an id with its
+    URL and html are one capture.
     """
     rows = pages.select(
         F.col(id_col).cast("string").alias("page"),
@@ -85,12 +85,16 @@ def write_archives(
         F.coalesce(F.col(html_col), F.lit("")).alias("html"),
         payload_digest(F.coalesce(F.col(html_col), F.lit("")).cast("binary")).alias("digest"),
     )
-    groups = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    # A page without an id keeps the payload only where no other page has it.
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "uri")).alias("first")
+    groups = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest").agg(first, F.count("*").alias("copies"))
     groups = store(groups.where("copies > 1"), "equal-payloads")
     known = lookup(rows, groups, "digest", "copies", ["id"])
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    revisits = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
-    own, uri = _record_id("response", F.col("id"), F.col("digest")), F.col("uri")
+    revisits = F.col("first").isNotNull() & ~(F.col("id").eqNullSafe(F.col("first.id")) & F.col("uri").eqNullSafe(F.col("first.uri")))
+    uri = F.col("uri")
+    capture = [F.col("id"), F.col("digest"), uri]
+    own = _record_id("response", *capture)
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit("\r\n\r\n")
     )
@@ -102,16 +106,16 @@ def write_archives(
         uri,
         [
             ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
-            ("WARC-Refers-To", F.when(revisits, _record_id("response", F.col("first"), F.col("digest")))),
+            ("WARC-Refers-To", F.when(revisits, _record_id("response", F.col("first.id"), F.col("digest"), F.col("first.uri")))),
             ("WARC-Profile", F.when(revisits, F.lit(REVISIT_PROFILE))),
         ],
         "application/http;msgtype=response",
         F.concat(http, F.when(revisits, F.lit("")).otherwise(F.col("html"))),
     )
     to = [("WARC-Concurrent-To", own)]
-    request = _record("request", _record_id("request", F.col("id"), F.col("digest")), date, uri, to, "application/http;msgtype=request", ask)
+    request = _record("request", _record_id("request", *capture), date, uri, to, "application/http;msgtype=request", ask)
     about = F.coalesce(F.concat(F.lit("page-id: "), F.col("page"), F.lit("\r\n")), F.lit(""))
-    metadata = _record("metadata", _record_id("metadata", F.col("id"), F.col("digest")), date, uri, to, "application/warc-fields", about)
+    metadata = _record("metadata", _record_id("metadata", *capture), date, uri, to, "application/warc-fields", about)
     records = known.select(F.explode(F.array(request, answer, metadata)).alias("value"))
     records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 

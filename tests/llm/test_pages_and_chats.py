@@ -73,6 +73,17 @@ def test_requests_name_path_and_query(spark):
     assert {r["target_uri"]: r["http_head"].split(" ")[1] for r in requests} == targets
 
 
+def test_pages_with_equal_ids_and_html_are_captures_of_their_urls(spark):
+    # Made-up pages without an id or with a repeated one; the last row repeats another whole.
+    pages = [(None, "http://a.b/1", "x"), (None, "http://a.b/2", "x"), (7, "http://a.b/3", "y"), (7, "http://a.b/4", "y"), (7, "http://a.b/4", "y")]
+    path = scratch_path(spark, "archives")
+    write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), path)
+    captures = assemble_captures(read_archives(spark, path))
+    found = captures.select("response.target_uri", "response.type").collect()
+    assert sorted(map(tuple, found)) == [("http://a.b/1", "response"), ("http://a.b/2", "revisit"), ("http://a.b/3", "response"), ("http://a.b/4", "revisit")]
+    assert sorted(r["payload_bytes"] for r in page_captures(captures).collect()) == [1, 1, 1, 1]
+
+
 def test_each_participant_is_the_assistant_once(spark):
     # An invented dialogue.
     turns = [(1, 2, "ben", "No.", "x"), (1, 0, "system", "Be kind.", "x"), (1, 1, "ann", "Tea?", "x"), (1, 1, "ann", "Tea?", "x"), (1, 3, "ann", None, "x"), (2, 0, "system", "alone", "x"), (None, 0, "cy", "é😀", "x"), (3, None, "di", "when?", "x")]
