@@ -64,7 +64,8 @@ def rotate_perspectives(
     and a null text is empty. A turn without a number has no place in the
     dialogue and becomes a part of its own (``part`` null). A turn without a
     speaker is an unnamed user. ``part`` counts blocks of TURNS_PER_PART turn
-    numbers; most dialogues have only part 0.
+    numbers; most dialogues have only part 0. Every later part begins with all
+    system turns of the parts before it, which count in its ``turns``.
     """
     said = store(
         turns.select(
@@ -72,20 +73,28 @@ def rotate_perspectives(
             F.col(turn_col).cast("bigint").alias("turn"),
             F.col(speaker_col).alias("name"),
             F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-        ).distinct(),
+        )
+        .distinct()
+        .withColumn("part", F.floor(F.col("turn") / TURNS_PER_PART)),
         "distinct-turns",
     )
     # One name per participant and row; the turns of a conversation only count.
     cast = store(
         said.groupBy("conv").agg(
-            F.collect_set(F.when(F.col("name") != SYSTEM, F.col("name"))).alias("speakers"), F.count("*").alias("size")
+            F.collect_set(F.when(F.col("name") != SYSTEM, F.col("name"))).alias("speakers"),
+            F.count("*").alias("size"),
+            F.collect_set("part").alias("parts"),
         ),
         "participants",
     )
-    seen = lookup(said, cast, "conv", "size", ["turn", "text"]).select("conv", "turn", "name", "text", F.explode("speakers").alias("speaker"))
-    part = F.floor(F.col("turn") / TURNS_PER_PART)
+    later = cast.where(F.size("parts") > 1).select(F.col("conv").alias("_conv"), F.explode("parts").alias("_part"))
+    system = said.where(F.col("name") == SYSTEM)
+    repeated = system.join(later, system["conv"].eqNullSafe(later["_conv"]) & (system["part"] < later["_part"]))
+    turns_of_parts = said.unionByName(repeated.select("conv", "turn", "name", "text", F.col("_part").alias("part")))
+    cast = cast.select("conv", "speakers", "size")
+    seen = lookup(turns_of_parts, cast, "conv", "size", ["turn", "text"]).withColumn("speaker", F.explode("speakers"))
     alone = F.when(F.col("turn").isNull(), F.xxhash64("name", "text"))
-    grouped = seen.groupBy("conv", "speaker", part.alias("part"), alone.alias("alone")).agg(
+    grouped = seen.groupBy("conv", "speaker", "part", alone.alias("alone")).agg(
         F.sort_array(F.collect_list(F.struct("turn", "name", "text"))).alias("said")
     )
     rendered = grouped.select("conv", "speaker", "part", F.size("said").alias("turns"), _render(F.col("said"), F.col("speaker")).alias("out"))

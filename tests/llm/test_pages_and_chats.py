@@ -108,6 +108,17 @@ def test_long_dialogues_come_in_parts_that_hold_every_turn(spark):
     assert re.findall(r"turn (\d+)\.", "".join(p["text"] for p in parts)) == [str(t) for t in range(n)]
 
 
+def test_later_parts_begin_with_the_system_turns_before_them(spark):
+    # An invented dialogue with two system turns.
+    system = {0: "Be kind.", TURNS_PER_PART + 1: "Be brief."}
+    rows = [(1, t, "system" if t in system else "ab"[t % 2], system.get(t, f"turn {t}.")) for t in range(2 * TURNS_PER_PART + 5)]
+    parts = rotate_perspectives(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).where("speaker = 'a'").orderBy("part").collect()
+    said = [re.findall(r"<\|im_start\|>system\n(.*?)<\|im_end\|>", p["text"]) for p in parts]
+    assert said == [["Be kind."], ["Be kind.", "Be brief."], ["Be kind.", "Be brief."]]
+    assert parts[2]["text"].startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>system\nBe brief.<|im_end|>\n")
+    assert [p["turns"] for p in parts] == [TURNS_PER_PART, TURNS_PER_PART + 1, 7]
+
+
 def test_empty_tables(spark):
     assert rotate_perspectives(spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")).collect() == []
     path = scratch_path(spark, "archives")
