@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import syncmers
+from cartlens.llm import merkle, syncmers
 from cartlens.llm.byte_bpe import ByteBpe
 from cartlens.llm.chat_format import rotate_perspectives
 from cartlens.llm.exact_dedup import find_exact_copies
 from cartlens.llm.language_id import fit_text_model, identify_languages
+from cartlens.llm.line_dedup import drop_shared_lines
 from cartlens.llm.mixing import mix_sources
 from cartlens.llm.quality import score_quality
 from cartlens.llm.simhash import find_near_copies
@@ -130,3 +132,31 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the component of near-copies it belongs to."""
     found = find_near_copies(load_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BITS)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, and a drill in which every third one is found in lower case.
+
+    ``folded_root`` is the root that the row as found leads to, and
+    ``verified`` tells whether it is that of the manifest.
+    """
+    documents = load_table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, merkle.row_digest(*map(F.col, columns[:-1]), lowered))
+    manifest = merkle.build_manifest(documents, columns, extra={"altered": altered})
+    return manifest.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.digest(merkle.siblings(F.col("proof"))).alias("proof_sha256"),
+        merkle.fold(F.coalesce("altered", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, how many of them go because other documents have them too, and a digest of the rest."""
+    left = drop_shared_lines(load_table(spark, data_dir, "documents"))
+    kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return left.select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))
