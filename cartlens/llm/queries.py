@@ -8,6 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions.ranking import top_n_per_group
 from cartlens.llm import merkle, syncmers
 from cartlens.llm.byte_bpe import ByteBpe
 from cartlens.llm.chat_format import rotate_perspectives
@@ -15,6 +16,7 @@ from cartlens.llm.exact_dedup import find_exact_copies
 from cartlens.llm.language_id import fit_text_model, identify_languages
 from cartlens.llm.line_dedup import drop_shared_lines
 from cartlens.llm.mixing import mix_sources
+from cartlens.llm.phrases import count_phrases, score_phrases
 from cartlens.llm.quality import score_quality
 from cartlens.llm.simhash import find_near_copies
 from cartlens.llm.url_filter import judge_urls
@@ -24,6 +26,8 @@ from cartlens.session import load_table, scratch_path
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # A text is kept as good from this score on.
 GOOD_SCORE = 0.3
+# Collocations listed of each language.
+TOP_PHRASES = 2000
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -160,3 +164,10 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     left = drop_shared_lines(load_table(spark, data_dir, "documents"))
     kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return left.select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of every language, with their counts and those of their parts."""
+    counted, words = count_phrases(load_table(spark, data_dir, "documents"))
+    ranked = top_n_per_group(score_phrases(counted), ["lang"], [F.desc("score"), F.desc("a"), F.asc("phrase")], TOP_PHRASES)
+    return ranked.join(words, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
