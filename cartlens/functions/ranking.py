@@ -22,7 +22,10 @@ def _bucket_column(df: DataFrame, bucket_key: Column, n_buckets: int) -> DataFra
         return keyed.withColumn("_rank_bucket", F.lit(0.0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = keyed.approxQuantile("_rank_key", probs, 1.0 / (4 * n_buckets))
-    splits = [float("-inf")] + sorted(set(b for b in bounds if b == b)) + [float("inf")]
+    inner = sorted(set(b for b in bounds if b == b))
+    if not inner:  # no rows
+        return keyed.withColumn("_rank_bucket", F.lit(0.0))
+    splits = [float("-inf"), *inner, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_rank_key", outputCol="_rank_bucket", handleInvalid="keep")
     return bucketizer.transform(keyed)
 

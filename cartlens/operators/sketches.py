@@ -61,3 +61,21 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01) -> DataFrame:
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("estimate"))
     return counts.where(F.col("estimate") >= F.lit(support) * counts.agg(F.sum("estimate")).scalar())
+
+
+def daily_visitor_sketches(ev: DataFrame, precision: int = 14) -> DataFrame:
+    """``date, visitors``: a HyperLogLog sketch of the users of each date, of at most ``2 ** precision`` bytes.
+
+    Sketches of further events of a date can be stored next to the earlier ones.
+    """
+    return ev.groupBy("date").agg(F.hll_sketch_agg("user_id", precision).alias("visitors"))
+
+
+def range_visitors(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``ranges (range_start, range_end)`` with ``visitors_estimate``, merged from the stored sketches of their dates.
+
+    A user active on several dates counts once. A range without events gives 0.
+    """
+    inside = F.col("date").between(F.col("range_start"), F.col("range_end"))
+    merged = ranges.join(sketches, inside, "left")
+    return merged.groupBy("range_start", "range_end").agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("visitors")), F.lit(0)).alias("visitors_estimate"))

@@ -110,3 +110,47 @@ def products_viewed_together(ev: DataFrame, n: int = 10) -> DataFrame:
     listed = pairs.select(F.inline(both), "sessions")
     top = top_n_per_group(listed, ["product_id"], [F.desc("sessions"), F.asc("other_product_id")], n)
     return top.select("product_id", F.col("rank").cast("int"), "other_product_id", "sessions")
+
+
+def peak_concurrent_sessions(ev: DataFrame) -> DataFrame:
+    """``date, peak_sessions, peak_time``: the most sessions open in the same second of a date, and the first such second.
+
+    A session is open from its first to its last event, both seconds included.
+    It is cut at midnight, so every date is added up on its own, over one row a
+    second at most.
+    """
+    sessions = ev.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    days = F.sequence(F.to_date("first"), F.to_date("last"))
+    second = lambda time: F.timestamp_diff("SECOND", F.col("date").cast("timestamp_ntz"), time)
+    open_from = F.greatest(second(F.col("first")), F.lit(0))
+    open_until = F.least(second(F.col("last")) + 1, F.lit(24 * 3600))
+    marks = F.array(F.struct(open_from.alias("second"), F.lit(1).alias("change")), F.struct(open_until.alias("second"), F.lit(-1).alias("change")))
+    changes = sessions.select("first", "last", F.explode(days).alias("date")).select("date", F.inline(marks))
+    changes = changes.groupBy("date", "second").agg(F.sum("change").alias("change"))
+    running = changes.withColumn("open", F.sum("change").over(Window.partitionBy("date").orderBy("second")))
+    peak = running.groupBy("date").agg(F.max(F.struct("open", (-F.col("second")).alias("earliness"))).alias("peak"))
+    time = F.timestamp_add("SECOND", -F.col("peak.earliness"), F.col("date").cast("timestamp_ntz"))
+    return peak.select("date", F.col("peak.open").alias("peak_sessions"), time.alias("peak_time"))
+
+
+def revenue_subtotals(ev: DataFrame, depths: int = 3) -> DataFrame:
+    """Purchases and revenue by date, category depth and brand, with the subtotals over each of them.
+
+    ``by_date``, ``category_depth`` (0 for all categories) and ``by_brand`` tell
+    subtotals from groups without a category or brand. Purchases are added up
+    once by the finest groups, and all subtotals are formed from those.
+    """
+    levels = [f"category{depth}" for depth in range(1, depths + 1)]
+    codes = [F.substring_index("category_code", ".", depth).alias(level) for depth, level in enumerate(levels, 1)]
+    finest = ev.where("event_type = 'purchase'").select("date", "brand", *codes, cents(F.col("price")).alias("cents"))
+    finest = finest.groupBy("date", "brand", *levels).agg(F.count("*").alias("purchases"), F.sum("cents").alias("cents"))
+    ways = [[*date, *level, *brand] for date in ([], ["date"]) for level in ([], *[[c] for c in levels]) for brand in ([], ["brand"])]
+    grouped = lambda c: F.grouping(c) == 0
+    depth = F.coalesce(*[F.when(grouped(level), n) for n, level in enumerate(levels, 1)], F.lit(0))
+    totals = finest.groupingSets([[F.col(c) for c in way] for way in ways], "date", *levels, "brand").agg(
+        grouped("date").alias("by_date"), depth.alias("category_depth"), grouped("brand").alias("by_brand"), F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents")
+    )
+    # Without any purchase there is no group, not even the total.
+    return totals.where("purchases > 0").select(
+        "by_date", "date", "category_depth", F.coalesce(*levels).alias("category"), "by_brand", "brand", "purchases", F.col("cents").cast("double").alias("revenue")
+    )

@@ -32,6 +32,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder below the checkpoint root and read it back, for results that are read more than once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

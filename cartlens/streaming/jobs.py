@@ -22,6 +22,8 @@ A live deployment passes ``{"processingTime": "1 minute"}`` instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -262,3 +264,39 @@ def start_segment_membership(
 def read_segment_membership(spark: SparkSession, out: str) -> DataFrame:
     """One row per user seen so far: converted or not."""
     return latest_rows(read_batches(spark, out, "user_id bigint, converted boolean"), ["user_id"])
+
+
+def cart_updates(ev: DataFrame) -> DataFrame:
+    """Running per (user, product): the times of its carts and purchases, and the latest time seen.
+
+    All other rows only move the clock, under a key of nulls.
+    """
+    counts = F.col("event_type").isin(*CONVERSION_TYPES)
+    keys = [F.when(counts, F.col(c)).alias(c) for c in ("user_id", "product_id")]
+    times = lambda kind: F.collect_set(F.when(F.col("event_type") == kind, F.col("event_time")))
+    return ev.groupBy(*keys).agg(times("cart").alias("carts"), times("purchase").alias("purchases"), F.max("event_time").alias("latest"))
+
+
+CART_SCHEMA = "user_id bigint, product_id bigint, carts array<timestamp_ntz>, purchases array<timestamp_ntz>, latest timestamp_ntz"
+# How long a shopper has to buy what is in the cart before it is listed.
+CART_PATIENCE = dt.timedelta(hours=24)
+
+
+def start_unbought_carts(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    return _start_upserts(cart_updates(clean_events(event_stream(spark, landing))), out, checkpoint, trigger)
+
+
+def read_unbought_carts(spark: SparkSession, out: str, patience: dt.timedelta = CART_PATIENCE) -> DataFrame:
+    """Carts whose ``patience`` is over by the latest event seen, without a purchase of the product in that time.
+
+    The log's own clock decides, not the wall clock. A late purchase takes its
+    cart off the list, and a late cart is judged like any other.
+    """
+    current = latest_rows(read_batches(spark, out, CART_SCHEMA), ["user_id", "product_id"])
+    now = current.agg(F.max("latest")).scalar()
+    carts = current.select("user_id", "product_id", "purchases", F.explode("carts").alias("cart_time"))
+    due = F.col("cart_time") + F.lit(patience)
+    bought = F.exists("purchases", lambda at: at.between(F.col("cart_time"), due))
+    return carts.where((due < now) & ~bought).select("user_id", "product_id", "cart_time")

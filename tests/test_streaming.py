@@ -98,6 +98,25 @@ def test_membership_follows_carts_and_purchases(spark):
     assert got == {1: True, 2: True, 3: False, 4: False}
 
 
+def test_unbought_carts_are_listed_after_a_day_and_corrected(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
+    landing, out, ck = f"{root}/landing", f"{root}/out", f"{root}/checkpoint"
+    jobs.use_rocksdb_state(spark)
+    # Made-up events: each wave, and the products listed once it has arrived.
+    event = lambda kind, product, time: (0, f"2025-10-{time} UTC", kind, product, 7, None, None, 1.0, 1, None)
+    waves = [
+        ([event("cart", 1, "01 08:00:00"), event("cart", 2, "01 08:00:00"), event("cart", 1, "01 08:00:00")], []),
+        ([event("view", 9, "02 08:00:00")], []),  # exactly a day later: still in time
+        ([event("view", 9, "02 08:00:01")], [1, 2]),
+        ([event("purchase", 1, "02 08:00:00"), event("purchase", 2, "02 08:00:01")], [2]),  # late, one of them in time
+        ([event("cart", 3, "01 07:00:00"), event("remove_from_cart", 2, "01 09:00:00")], [2, 3]),
+    ]
+    for rows, listed in waves:
+        _land(spark, rows, landing)
+        jobs.drain(jobs.start_unbought_carts(spark, landing, out, ck))
+        assert sorted(r.product_id for r in jobs.read_unbought_carts(spark, out).collect()) == listed
+
+
 def test_csv_ingest_takes_each_file_once(spark):
     root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
     landing, out, ck = f"{root}/landing", f"{root}/out", f"{root}/checkpoint"
