@@ -89,14 +89,18 @@ def fit_text_model(docs: DataFrame, lang_col: str = "lang", text_col: str = "tex
 
 
 def visible_text(html: Column) -> Column:
-    """Text of a page without scripts, styles, comments, tags and character references."""
-    hidden = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<[^>]*>|&#?\w{1,31};"
+    """Text of a page without scripts, styles, comments, tags and character references.
+
+    An unclosed script, style or comment runs to the end of the page, and a tag
+    ends at the next ``<`` at the latest, so every part is read once.
+    """
+    hidden = r"(?is)<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?:</style\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w{1,31};"
     return F.regexp_replace(F.coalesce(html, F.lit("")), hidden, " ")
 
 
 def declared_language(html: Column) -> Column:
     """Primary subtag of the ``lang`` attribute of the html element, in lower case; empty where there is none."""
-    return F.lower(F.coalesce(F.regexp_extract(html, r"""(?is)<html\b[^>]*?\slang\s*=\s*["']?\s*([a-z]{2,3})\b""", 1), F.lit("")))
+    return F.lower(F.coalesce(F.regexp_extract(html, r"""(?is)<html\b[^<>]*?\slang\s*=\s*["']?\s*([a-z]{2,3})\b""", 1), F.lit("")))
 
 
 def _softmax(logs: Column) -> Column:
@@ -110,9 +114,13 @@ def _sums(rows: DataFrame, key: str, n: int) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias(f"{key}_pages"), F.array(*sums).alias(f"{key}_sums"))
 
 
-def _smoothed(sums: str, pages: str, towards: Column) -> Column:
-    """Language shares of a group of pages, with PRIOR_PAGES pages of ``towards`` added."""
-    return F.zip_with(sums, towards, lambda own, base: (own + base * PRIOR_PAGES) / (F.col(pages) + PRIOR_PAGES))
+def _shares_of_others(key: str, towards: Column) -> Column:
+    """Language shares of the other pages with the same ``key``, and PRIOR_PAGES pages of ``towards``.
+
+    A page is left out of what it is judged by, or its text would confirm itself.
+    """
+    others = F.zip_with(f"{key}_sums", "belief", lambda every, own: F.greatest(every - own, F.lit(0.0)))
+    return F.zip_with(others, towards, lambda own, base: (own + base * PRIOR_PAGES) / (F.col(f"{key}_pages") - 1 + PRIOR_PAGES))
 
 
 def identify_languages(
@@ -123,7 +131,8 @@ def identify_languages(
     ``text_lang`` is what the text alone suggests. A page without text is
     judged by the other evidence. Null URLs share an empty host, and a missing
     declaration is evidence like any other. Of equal probabilities the first
-    language in alphabetical order wins.
+    language in alphabetical order wins. Time grows in proportion to the length
+    of a page. An empty table gives an empty result.
     """
     n = len(model.languages)
     host = url_host(F.col(url_col))
@@ -139,18 +148,16 @@ def identify_languages(
     everywhere = rows.agg(F.count("*").alias("pages"), *[F.sum(F.get("belief", F.lit(i))).alias(f"s{i}") for i in range(n)]).first()
     shares = [((everywhere[f"s{i}"] or 0) + 1 / n) / (everywhere["pages"] + 1) for i in range(n)]
     base = F.array(*map(F.lit, shares))
-    domains = store(_sums(rows, "domain", n).withColumn("domain_shares", _smoothed("domain_sums", "domain_pages", base)), "domain-priors")
-    hosts = _sums(rows.select("host", "belief"), "host", n).withColumn("domain", F.substring_index("host", ".", -2)).withColumn("hosts", F.lit(1))
-    per_domain = hosts.groupBy("domain").count().withColumnRenamed("count", "hosts")
-    domains = store(domains.select("domain", "domain_shares").join(per_domain, "domain"), "domain-hosts")
-    hosts = lookup(hosts.drop("hosts"), domains, "domain", "hosts", ["host"])
-    hosts = store(hosts.select("host", "host_pages", _smoothed("host_sums", "host_pages", F.col("domain_shares")).alias("prior")), "host-priors")
+    hosts = _sums(rows, "host", n).withColumn("domain", F.substring_index("host", ".", -2))
+    domains = _sums(rows, "domain", n).join(hosts.groupBy("domain").agg(F.count("*").alias("hosts")), "domain")
+    hosts = store(lookup(hosts, store(domains, "domain-sums"), "domain", "hosts", ["host"]).drop("domain", "hosts"), "host-sums")
     known = lookup(rows, hosts, "host", "host_pages", ["id"])
+    known = known.withColumn("prior", _shares_of_others("host", _shares_of_others("domain", base)))
     for key in ("declared", "suffix"):
+        known = lookup(known, store(_sums(rows, key, n), f"{key}-sums"), key, f"{key}_pages", ["id"])
         # P(key | language) up to a factor that is the same for all languages.
-        ratio = F.zip_with(_smoothed(f"{key}_sums", f"{key}_pages", base), base, lambda here, usual: here / usual)
-        table = store(_sums(rows, key, n).select(key, f"{key}_pages", ratio.alias(f"{key}_ratio")), f"{key}-evidence")
-        known = lookup(known, table, key, f"{key}_pages", ["id"])
+        ratio = F.zip_with(_shares_of_others(key, base), base, lambda here, usual: here / usual)
+        known = known.withColumn(f"{key}_ratio", ratio)
     logs = F.col("text_evidence")
     for factor in ("prior", "declared_ratio", "suffix_ratio"):
         logs = F.zip_with(logs, factor, lambda so_far, p: so_far + F.log(p))

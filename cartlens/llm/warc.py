@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import gzip
 import io
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # A parser hands on records as soon as so many bytes have gathered.
 BATCH_BYTES = 8 << 20
+# An archive is closed once it holds so many bytes; it is read as one value.
+ARCHIVE_BYTES = 256 << 20
 RECORD_SCHEMA = (
     "record_id string, type string, concurrent_to string, refers_to string, target_uri string, date string, "
     "payload_digest string, http_head string, payload binary"
@@ -69,8 +74,13 @@ def write_archives(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
-    """Write the captures of ``pages`` as gzip-compressed WARC files below ``path``.
+    """Write the captures of ``pages`` as WARC files named ``*.warc.gz`` in the new folder ``path``.
+
+    Every record is a gzip member of its own, so that readers can start at any
+    of them. ``path`` is on storage that all executors share. An empty table
+    gives an empty folder.
 
     Null html is an empty payload. Of the pages with an equal payload of at
     least ``min_revisit_bytes``, that with the smallest id, then URL, keeps it,
@@ -116,8 +126,41 @@ def write_archives(
     request = _record("request", _record_id("request", *capture), date, uri, to, "application/http;msgtype=request", ask)
     about = F.coalesce(F.concat(F.lit("page-id: "), F.col("page"), F.lit("\r\n")), F.lit(""))
     metadata = _record("metadata", _record_id("metadata", *capture), date, uri, to, "application/warc-fields", about)
-    records = known.select(F.explode(F.array(request, answer, metadata)).alias("value"))
-    records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    records = known.select(*[F.encode(record, "UTF-8").alias(name) for name, record in (("request", request), ("answer", answer), ("metadata", metadata))])
+    _folder(path)
+    records.mapInPandas(lambda batches: _write_members(batches, path, archive_bytes), "archive string").count()
+
+
+def _folder(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a folder and its name there; the folder is made if need be."""
+    files, folder = pyarrow.fs.FileSystem.from_uri(path if "://" in path else path.removeprefix("file:"))
+    files.create_dir(folder)
+    return files, folder
+
+
+def _write_members(captures: Iterator[pd.DataFrame], path: str, archive_bytes: int) -> Iterator[pd.DataFrame]:
+    """Write the records of a task's captures to archives, which get their names once they are whole."""
+    files, folder = _folder(path)
+    task, names, out, draft = TaskContext.get().partitionId(), [], None, ""
+
+    def finish() -> None:
+        out.close()
+        names.append(f"part-{task:05}-{len(names):05}.warc.gz")
+        files.move(f"{folder}/{draft}", f"{folder}/{names[-1]}")
+
+    for batch in captures:
+        for capture in batch.itertuples(index=False, name=None):
+            if out is None:
+                draft = f".{uuid.uuid4().hex}"
+                out = files.open_output_stream(f"{folder}/{draft}", compression=None)
+            for record in capture:
+                out.write(gzip.compress(bytes(record) + b"\r\n\r\n", 6))
+            if out.tell() >= archive_bytes:
+                finish()
+                out = None
+    if out is not None:
+        finish()
+    yield pd.DataFrame({"archive": names}, dtype=object)
 
 
 def parse_records(data: bytes) -> Iterator[tuple]:
@@ -186,7 +229,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def page_captures(captures: DataFrame) -> DataFrame:
-    """One row per capture of a page: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
+    """One row per capture of a page: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``request_line``.
 
     Length and digest come from the payload as read, for a revisit from the
     response that it refers to, whose page is ``refers_to``.
@@ -200,6 +243,7 @@ def page_captures(captures: DataFrame) -> DataFrame:
             F.col("response.refers_to").alias("target"),
             F.octet_length("response.payload").cast("bigint").alias("bytes"),
             payload_digest(F.col("response.payload")).alias("digest"),
+            F.regexp_extract("request.http_head", r"^[^\r\n]*", 0).alias("request_line"),
         ),
         "captures",
     )
@@ -213,4 +257,5 @@ def page_captures(captures: DataFrame) -> DataFrame:
         F.coalesce("seen.digest", "digest").alias("payload_digest"),
         "record_type",
         F.col("seen.page_id").alias("refers_to"),
+        "request_line",
     )

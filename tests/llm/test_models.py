@@ -1,9 +1,16 @@
 """Quality scores on documents kept out of fitting, and language identification on made-up pages."""
 
+import math
+import re
+import time
+from collections import Counter, defaultdict
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cartlens.llm import queries
+from cartlens.llm import language_id
 from cartlens.llm.language_id import fit_text_model, identify_languages
 from cartlens.llm.quality import fit_non_negative_risk, keep_good_texts, score_quality
 from cartlens.session import load_table
@@ -57,6 +64,63 @@ def test_evidence_beyond_the_text_decides_where_the_text_is_silent(spark):
     assert all(0.5 <= r["probability"] <= 1 for r in found)
 
 
+def identify_plainly(pages, model):
+    """Language and probability of every page, in plain Python."""
+    known = []
+    for _, url, html in pages:
+        text = re.sub(r"(?is)<(script|style)\b.*?(</\1\s*>|\Z)|<!--.*?(-->|\Z)|<[^<>]*>|&#?\w{1,31};", " ", html or "")
+        grams = Counter(language_id.trigram_buckets(text.encode()).tolist()) if text.strip() else {}
+        weight = language_id.TEXT_EVIDENCE / (language_id.TEXT_EVIDENCE + sum(grams.values()))
+        logs = [weight * sum(n * row[g] for g, n in grams.items()) for row in model.log_probability]
+        declared = re.search(r"(?is)<html\b[^<>]*?\slang\s*=\s*[\"']?\s*([a-z]{2,3})\b", html or "")
+        host = re.match(r".*?://([^/?#]*)", url or "")
+        host = host[1].lower() if host else ""
+        keys = {"host": host, "domain": ".".join(host.split(".")[-2:]), "suffix": host.split(".")[-1], "declared": declared[1].lower() if declared else ""}
+        known.append((logs, softmax(logs), keys))
+    size = len(model.languages)
+    base = [(sum(belief[i] for _, belief, _ in known) + 1 / size) / (len(known) + 1) for i in range(size)]
+    found = []
+    for n, (logs, _, keys) in enumerate(known):
+        def shares(key, towards):
+            others = [belief for m, (_, belief, at) in enumerate(known) if m != n and at[key] == keys[key]]
+            return [(sum(b[i] for b in others) + language_id.PRIOR_PAGES * towards[i]) / (len(others) + language_id.PRIOR_PAGES) for i in range(size)]
+
+        prior, declared, suffix = shares("host", shares("domain", base)), shares("declared", base), shares("suffix", base)
+        fused = softmax([logs[i] + math.log(prior[i] * declared[i] / base[i] * suffix[i] / base[i]) for i in range(size)])
+        found.append((model.languages[fused.index(max(fused))], max(fused)))
+    return found
+
+
+def softmax(logs):
+    powers = [math.exp(x - max(logs)) for x in logs]
+    return [p / sum(powers) for p in powers]
+
+
+def test_languages_match_a_plain_version(spark):
+    model = fit_text_model(spark.createDataFrame([("en", ENGLISH), ("de", GERMAN), ("fr", "il fait froid dans le nord depuis une semaine")], "lang string, text string"))
+    words = (ENGLISH + " " + GERMAN + " il fait froid").split()
+    hosts = ["a.example.com", "b.example.com", "www.x.de", "y.de", "Z.FR"]
+    # Made-up pages with mixed words, wrong declarations and broken markup.
+    pages = []
+    for n in range(60):
+        text = " ".join(words[(n * k) % len(words)] for k in range(n % 9))
+        markup = ["<p>{}</p>", "<html lang=de>{}", "<html class=x lang='EN-gb'>{}</html>", "<html <b>{}<!-- das", "{}<script>the the", "<style>x</style>&amp;{}"][n % 6]
+        pages.append((n, f"http://{hosts[n * n % 5]}/{n}", markup.format(text)))
+    pages += [(60, None, None), (61, "http://alone.org", ENGLISH)]
+    found = identify_languages(spark.createDataFrame(pages, "page_id bigint, url string, html string"), model).orderBy("page_id").collect()
+    for row, (lang, probability) in zip(found, identify_plainly(pages, model), strict=True):
+        assert row["probability"] == pytest.approx(probability, abs=1e-9)
+        assert row["lang"] == lang
+
+
+@pytest.mark.parametrize("repeated", ["<", "<!--", "<script>", "<style ", "<html ", "<html lang ", "&#"])
+def test_broken_markup_takes_no_longer_than_text(spark, repeated):
+    html = spark.createDataFrame([(repeated * (1_000_000 // len(repeated)),)], "html string")
+    begin = time.monotonic()
+    html.select(language_id.visible_text(F.col("html")), language_id.declared_language(F.col("html"))).collect()
+    assert time.monotonic() - begin < 10
+
+
 def test_no_pages_no_languages(spark):
     model = fit_text_model(spark.createDataFrame([("en", ENGLISH)], "lang string, text string"))
     assert identify_languages(spark.createDataFrame([], "page_id bigint, url string, html string"), model).collect() == []

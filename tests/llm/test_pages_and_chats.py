@@ -3,12 +3,15 @@
 import base64
 import hashlib
 import re
+import zlib
+from collections import Counter
 
-from cartlens.llm.chat_format import TURNS_PER_PART, rotate_perspectives
+from cartlens.llm.chat_format import rotate_perspectives
 from cartlens.llm.url_filter import judge_urls
-from cartlens.llm.warc import assemble_captures, page_captures, read_archives, write_archives
+from cartlens.llm.warc import assemble_captures, page_captures, parse_records, read_archives, write_archives
 from cartlens.session import scratch_path
 
+TURNS_PER_PART = 256
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("example.com", "/de/shop", "allow"), ("org", "/fr/", "allow")]
 URLS = [
     None, "", "no scheme", "http://", "http://NET", "http://a.NET/x", "https://www.example.net/en/a?b#c", "http://example.net/en", "http://example.net/EN/",
@@ -49,7 +52,7 @@ def capture_plainly(min_revisit_bytes):
         first = next(m for m, other in enumerate(HTML) if (other or "") == (html or ""))
         revisit = first != n and len(data) >= min_revisit_bytes
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
-        out.append((n, len(data), digest, "revisit" if revisit else "response", first if revisit else None))
+        out.append((n, len(data), digest, "revisit" if revisit else "response", first if revisit else None, f"GET /{n}x: y HTTP/1.1"))
     return out
 
 
@@ -65,6 +68,24 @@ def test_archives_read_back_as_written(spark):
         assert captures.where("request IS NULL OR metadata IS NULL").isEmpty()
 
 
+def test_every_record_can_be_read_from_its_own_offset(spark):
+    path = scratch_path(spark, "archives")
+    pages = [(n, f"http://a.b/{n}", f"<p>{n}</p>") for n in range(20)]
+    write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(2), path, archive_bytes=1500)
+    archives = spark.read.format("binaryFile").load(path).collect()
+    assert len(archives) > 4
+    kinds = Counter()
+    for archive in archives:
+        assert archive["path"].endswith(".warc.gz")
+        rest = bytes(archive["content"])
+        while rest:
+            member = zlib.decompressobj(31)
+            (record,) = parse_records(member.decompress(rest))
+            kinds[record[1]] += 1
+            rest = member.unused_data
+    assert kinds == {"request": 20, "response": 20, "metadata": 20}
+
+
 def test_requests_name_path_and_query(spark):
     targets = {"http://a.b/c?id=1#top": "/c?id=1", "http://a.b/c?id=2": "/c?id=2", "http://a.b?x=/y": "/?x=/y", "http://a.b#c?d": "/", "none": "/"}
     path = scratch_path(spark, "archives")
@@ -100,10 +121,34 @@ def test_each_participant_is_the_assistant_once(spark):
     assert found[3, "di"]["part"] is None
 
 
+def render_plainly(turns, speaker):
+    text, spans = "", []
+    for name, said in turns:
+        role = "system" if name == "system" else "assistant" if name == speaker else f"user name={name}"
+        text += f"<|im_start|>{role}\n"
+        if role == "assistant":
+            spans.append((len(text), len(said) + len("<|im_end|>\n")))
+        text += said + "<|im_end|>\n"
+    return text, spans
+
+
+def test_dialogues_come_whole(spark):
+    # Invented dialogues, one of them long.
+    said = {c: [("system" if t == 3 else "abé"[(t * t + c) % 3], f"turn {t} 😀" * (t % 3)) for t in range(n)] for c, n in ((1, 2000), (2, 9))}
+    rows = [(c, t, name, text) for c, turns in said.items() for t, (name, text) in enumerate(turns)]
+    found = rotate_perspectives(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string").repartition(4)).collect()
+    names = {(c, name) for c, turns in said.items() for name, _ in turns if name != "system"}
+    assert len(found) == len(names)
+    for row in found:
+        names.remove((row["conv_id"], row["speaker"]))
+        assert (row["text"], [tuple(s) for s in row["spans"]]) == render_plainly(said[row["conv_id"]], row["speaker"])
+        assert (row["part"], row["turns"]) == (0, len(said[row["conv_id"]]))
+
+
 def test_long_dialogues_come_in_parts_that_hold_every_turn(spark):
     n = 2 * TURNS_PER_PART + 5
     turns = spark.createDataFrame([(1, t, "ab"[t % 2], f"turn {t}.") for t in range(n)], "conv_id bigint, turn int, role string, text string")
-    parts = rotate_perspectives(turns).where("speaker = 'a'").orderBy("part").collect()
+    parts = rotate_perspectives(turns, turns_per_part=TURNS_PER_PART).where("speaker = 'a'").orderBy("part").collect()
     assert [p["turns"] for p in parts] == [TURNS_PER_PART, TURNS_PER_PART, 5]
     assert re.findall(r"turn (\d+)\.", "".join(p["text"] for p in parts)) == [str(t) for t in range(n)]
 
@@ -112,7 +157,8 @@ def test_later_parts_begin_with_the_system_turns_before_them(spark):
     # An invented dialogue with two system turns.
     system = {0: "Be kind.", TURNS_PER_PART + 1: "Be brief."}
     rows = [(1, t, "system" if t in system else "ab"[t % 2], system.get(t, f"turn {t}.")) for t in range(2 * TURNS_PER_PART + 5)]
-    parts = rotate_perspectives(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).where("speaker = 'a'").orderBy("part").collect()
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    parts = rotate_perspectives(turns, turns_per_part=TURNS_PER_PART).where("speaker = 'a'").orderBy("part").collect()
     said = [re.findall(r"<\|im_start\|>system\n(.*?)<\|im_end\|>", p["text"]) for p in parts]
     assert said == [["Be kind."], ["Be kind.", "Be brief."], ["Be kind.", "Be brief."]]
     assert parts[2]["text"].startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>system\nBe brief.<|im_end|>\n")
