@@ -71,18 +71,3 @@ def filter_events(
         else:
             out = out.where(F.col("user_id").isin(list(users)))
     return out
-
-
-def project_columns(
-    df: DataFrame,
-    keep: Iterable[str] | None = None,
-    drop: Iterable[str] | None = None,
-    rename: dict[str, str] | None = None,
-) -> DataFrame:
-    """Keep, drop and rename columns in one step."""
-    out = df.select(*keep) if keep is not None else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(rename)
-    return out

@@ -129,12 +129,8 @@ def dense_codes(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     at most two rows per segment.
     """
     seg_ix = F.when(F.col("segment") == NOT_CONVERTED, F.lit(0)).otherwise(F.lit(1))
-    ids = (
-        pairs.select("segment", F.lit(0).alias("_kind"), F.col("user_id").alias("_id"))
-        .unionByName(pairs.select("segment", F.lit(1).alias("_kind"), F.col("product_id").alias("_id")))
-        .distinct()
-        .withColumn("_group", seg_ix * 2 + F.col("_kind"))
-    )
+    both = F.array(*[F.struct(F.lit(kind).alias("_kind"), F.col(c).alias("_id")) for kind, c in enumerate(("user_id", "product_id"))])
+    ids = pairs.select("segment", F.inline(both)).distinct().withColumn("_group", seg_ix * 2 + F.col("_kind"))
     key = F.col("_group").cast("double") * F.lit(2.0**61) + F.col("_id").cast("double")
     numbered = global_row_number(ids, [F.col("_group"), F.col("_id")], key, name="_g")
     starts = numbered.groupBy("_group").agg(F.min("_g").alias("_s"))
@@ -171,13 +167,11 @@ def encoded_view_ratios(ev: DataFrame) -> DataFrame:
     return encoded_weights(ev).select("segment", "user_id", "product_id", "view_ratio", "user_code", "product_code")
 
 
-def translate_ids(encoded: DataFrame) -> DataFrame:
-    """Id-to-code mapping rows per segment and kind ('user' or 'product'), usable both ways by joining."""
-    users = encoded.select("segment", F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.col("user_code").alias("code"))
-    products = encoded.select(
-        "segment", F.lit("product").alias("kind"), F.col("product_id").alias("id"), F.col("product_code").alias("code")
-    )
-    return users.unionByName(products).distinct()
+def translate_ids(pairs: DataFrame) -> DataFrame:
+    """Id-to-code mapping rows per segment and kind ('user' or 'product') of ``pairs``, usable both ways by joining."""
+    users, products = dense_codes(pairs)
+    mapping = lambda codes, kind: codes.select("segment", F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"), F.col(f"{kind}_code").alias("code"))
+    return mapping(users, "user").unionByName(mapping(products, "product"))
 
 
 def interaction_matrix(ev: DataFrame, kinds=WEIGHT_KINDS) -> DataFrame:

@@ -99,11 +99,11 @@ def split_category(df: DataFrame) -> DataFrame:
 
 def category_level_counts(ev: DataFrame) -> DataFrame:
     """Rows per value at each of the first three levels, and the number of values in each level."""
-    levels = category_levels(F.col("category_code"))
-    stacked = ev.select(
-        F.explode(F.array(*[F.struct(F.lit(i + 1).alias("level"), lv.alias("value")) for i, lv in enumerate(levels)])).alias("s")
-    ).select("s.level", "s.value")
-    counts = stacked.where(F.col("value").isNotNull()).groupBy("level", "value").agg(F.count("*").alias("events"))
+    # The log shrinks to one row for each code before it is counted at every level.
+    codes = ev.where(F.col("category_code").isNotNull()).groupBy("category_code").agg(F.count("*").alias("events"))
+    levels = [F.struct(F.lit(n).alias("level"), value.alias("value")) for n, value in enumerate(category_levels(F.col("category_code")), 1)]
+    stacked = codes.select(F.inline(F.array(*levels)), "events").where(F.col("value").isNotNull())
+    counts = stacked.groupBy("level", "value").agg(F.sum("events").alias("events"))
     return counts.withColumn("values_in_level", F.count("*").over(Window.partitionBy("level")))
 
 

@@ -10,56 +10,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.ranking import top_n_per_group
-from cartlens.operators.segments import conversion_events, returning_users
+from cartlens.operators.segments import returning_users
+from cartlens.schema import CONVERSION_TYPES
 
 RANKED_TYPES = ("view", "cart", "purchase")
 
 
-def _scoped(ev: DataFrame, types: Sequence[str]) -> DataFrame:
-    """Rows of the ranked types, once under scope 'all' and once more under 'converted'."""
-    rows = ev.where(F.col("event_type").isin(*types))
-    conv = conversion_events(ev).where(F.col("event_type").isin(*types))
-    return rows.withColumn("scope", F.lit("all")).unionByName(conv.withColumn("scope", F.lit("converted")))
+def _scoped_counts(ev: DataFrame, key: str, types: Sequence[str], attributes: Column | None = None) -> DataFrame:
+    """``scope, event_type, <key>, events, first``: rows per key over all users and over converted ones, in one scan.
+
+    ``first`` holds the ``attributes`` of the first counted row. Rows are counted
+    by user before users are told apart, so a busy user is no more than their
+    distinct keys.
+    """
+    attributes = F.lit(None).cast("string") if attributes is None else attributes
+    wanted = F.col("event_type").isin(*types, *CONVERSION_TYPES)
+    per_user = ev.where(wanted).groupBy("user_id", "event_type", key).agg(
+        F.count("*").alias("n"), F.min("event_seq").alias("seq"), F.min_by(attributes, "event_seq").alias("row")
+    )
+    converted = F.max(F.col("event_type").isin(*CONVERSION_TYPES)).over(Window.partitionBy("user_id"))
+    flagged = per_user.withColumn("converted", converted).where(F.col("event_type").isin(*types))
+    of = lambda scope, value: value if scope == "all" else F.when(F.col("converted"), value)
+    scopes = {scope: [F.sum(of(scope, F.col("n"))), F.min_by("row", of(scope, F.col("seq")))] for scope in ("all", "converted")}
+    counts = flagged.groupBy("event_type", key).agg(*[F.struct(n.alias("events"), row.alias("first")).alias(scope) for scope, (n, row) in scopes.items()])
+    rows = F.array(*[F.struct(F.lit(scope).alias("scope"), F.col(f"{scope}.events").alias("events"), F.col(f"{scope}.first").alias("first")) for scope in scopes])
+    return counts.select("event_type", key, F.inline(rows)).where(F.col("events").isNotNull())
 
 
 def top_products(ev: DataFrame, n: int = 10, types: Sequence[str] = RANKED_TYPES) -> DataFrame:
     """Most frequent products per scope and event type, with code and brand of the first counted row."""
-    counts = _scoped(ev, types).groupBy("scope", "event_type", "product_id").agg(
-        F.count("*").alias("events"),
-        F.min_by(F.struct("category_code", "brand"), "event_seq").alias("_first"),
-    )
+    counts = _scoped_counts(ev, "product_id", types, F.struct("category_code", "brand"))
     top = top_n_per_group(counts, ["scope", "event_type"], [F.desc("events"), F.asc("product_id")], n)
-    return top.select(
-        "scope", "event_type", F.col("rank").cast("int"), "product_id", "events", "_first.category_code", "_first.brand"
-    )
-
-
-def _top_categories(rows: DataFrame, groups: list[str], n: int, count_name: str) -> DataFrame:
-    counts = rows.groupBy(*groups, "category_id").agg(
-        F.count("*").alias(count_name),
-        F.min_by("category_code", "event_seq").alias("category_code"),
-    )
-    top = top_n_per_group(counts, groups, [F.desc(count_name), F.asc("category_id")], n)
-    return top.select(*groups, F.col("rank").cast("int"), "category_id", count_name, "category_code")
+    return top.select("scope", "event_type", F.col("rank").cast("int"), "product_id", "events", "first.category_code", "first.brand")
 
 
 def top_categories(ev: DataFrame, n: int = 10, types: Sequence[str] = RANKED_TYPES) -> DataFrame:
     """Most frequent category ids per scope and event type, with the first code seen."""
-    return _top_categories(_scoped(ev, types), ["scope", "event_type"], n, "events")
+    counts = _scoped_counts(ev, "category_id", types, F.struct("category_code"))
+    top = top_n_per_group(counts, ["scope", "event_type"], [F.desc("events"), F.asc("category_id")], n)
+    return top.select("scope", "event_type", F.col("rank").cast("int"), "category_id", "events", "first.category_code")
 
 
 def top_brands(ev: DataFrame, n: int = 10, types: Sequence[str] = RANKED_TYPES) -> DataFrame:
     """Most frequent non-null brands per scope and event type; text compared exactly."""
-    counts = (
-        _scoped(ev, types)
-        .where(F.col("brand").isNotNull())
-        .groupBy("scope", "event_type", "brand")
-        .agg(F.count("*").alias("events"))
-    )
+    counts = _scoped_counts(ev, "brand", types).where(F.col("brand").isNotNull())
     top = top_n_per_group(counts, ["scope", "event_type"], [F.desc("events"), F.asc("brand")], n)
     return top.select("scope", "event_type", F.col("rank").cast("int"), "brand", "events")
 
@@ -79,7 +77,9 @@ def top_categories_in_hours(
 ) -> DataFrame:
     """Category ids most often bought in a part of the day (lunchtime by default)."""
     rows = ev.where((F.col("event_type") == event_type) & F.col("hour").isin(*hours))
-    return _top_categories(rows, [], n, "purchases")
+    counts = rows.groupBy("category_id").agg(F.count("*").alias("purchases"), F.min_by(F.struct("category_code"), "event_seq").alias("first"))
+    top = top_n_per_group(counts, [], [F.desc("purchases"), F.asc("category_id")], n)
+    return top.select(F.col("rank").cast("int"), "category_id", "purchases", "first.category_code")
 
 
 def top_users(ev: DataFrame, n: int = 1) -> DataFrame:

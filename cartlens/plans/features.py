@@ -33,7 +33,7 @@ def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def translate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return interactions.translate_ids(interactions.encoded_view_ratios(events(spark, data_dir)))
+    return interactions.translate_ids(interactions.segmented_pairs(events(spark, data_dir)))
 
 
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
