@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.ranking import top_n_per_group
@@ -20,46 +20,46 @@ from cartlens.schema import CONVERSION_TYPES
 RANKED_TYPES = ("view", "cart", "purchase")
 
 
-def _scoped_counts(ev: DataFrame, key: str, types: Sequence[str], attributes: Column | None = None) -> DataFrame:
-    """``scope, event_type, <key>, events, first``: rows per key over all users and over converted ones, in one scan.
+def _top_scoped(ev: DataFrame, key: str, types: Sequence[str], n: int) -> DataFrame:
+    """``scope, event_type, rank, <key>, events, first_seq``: top keys over all users and over converted ones.
 
-    ``first`` holds the ``attributes`` of the first counted row. Rows are counted
-    by user before users are told apart, so a busy user is no more than their
-    distinct keys.
+    One scan counts rows by user before users are told apart, so a busy user is
+    no more than their distinct keys. Null keys are not ranked.
     """
-    attributes = F.lit(None).cast("string") if attributes is None else attributes
-    wanted = F.col("event_type").isin(*types, *CONVERSION_TYPES)
-    per_user = ev.where(wanted).groupBy("user_id", "event_type", key).agg(
-        F.count("*").alias("n"), F.min("event_seq").alias("seq"), F.min_by(attributes, "event_seq").alias("row")
+    per_user = ev.where(F.col("event_type").isin(*types, *CONVERSION_TYPES)).groupBy("user_id", "event_type", key).agg(
+        F.count("*").alias("n"), F.min("event_seq").alias("seq")
     )
     converted = F.max(F.col("event_type").isin(*CONVERSION_TYPES)).over(Window.partitionBy("user_id"))
-    flagged = per_user.withColumn("converted", converted).where(F.col("event_type").isin(*types))
-    of = lambda scope, value: value if scope == "all" else F.when(F.col("converted"), value)
-    scopes = {scope: [F.sum(of(scope, F.col("n"))), F.min_by("row", of(scope, F.col("seq")))] for scope in ("all", "converted")}
-    counts = flagged.groupBy("event_type", key).agg(*[F.struct(n.alias("events"), row.alias("first")).alias(scope) for scope, (n, row) in scopes.items()])
-    rows = F.array(*[F.struct(F.lit(scope).alias("scope"), F.col(f"{scope}.events").alias("events"), F.col(f"{scope}.first").alias("first")) for scope in scopes])
-    return counts.select("event_type", key, F.inline(rows)).where(F.col("events").isNotNull())
+    flagged = per_user.withColumn("converted", converted).where(F.col("event_type").isin(*types) & F.col(key).isNotNull())
+    of_converted = lambda c: F.when(F.col("converted"), F.col(c))
+    counts = flagged.groupBy("event_type", key).agg(
+        F.sum("n").alias("all"), F.min("seq").alias("all_seq"), F.sum(of_converted("n")).alias("converted"), F.min(of_converted("seq")).alias("converted_seq")
+    )
+    scopes = [F.struct(F.lit(scope).alias("scope"), F.col(scope).alias("events"), F.col(f"{scope}_seq").alias("first_seq")) for scope in ("all", "converted")]
+    rows = counts.select("event_type", key, F.inline(F.array(*scopes))).where(F.col("events").isNotNull())
+    top = top_n_per_group(rows, ["scope", "event_type"], [F.desc("events"), F.asc(key)], n)
+    return top.select("scope", "event_type", F.col("rank").cast("int"), key, "events", "first_seq")
+
+
+def _with_first_row(top: DataFrame, ev: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Replace ``first_seq`` by the ``attributes`` of that row; ``top`` has a fixed number of rows."""
+    first = ev.select(F.col("event_seq").alias("first_seq"), *attributes)
+    return first.join(F.broadcast(top), "first_seq").select(*[c for c in top.columns if c != "first_seq"], *attributes)
 
 
 def top_products(ev: DataFrame, n: int = 10, types: Sequence[str] = RANKED_TYPES) -> DataFrame:
     """Most frequent products per scope and event type, with code and brand of the first counted row."""
-    counts = _scoped_counts(ev, "product_id", types, F.struct("category_code", "brand"))
-    top = top_n_per_group(counts, ["scope", "event_type"], [F.desc("events"), F.asc("product_id")], n)
-    return top.select("scope", "event_type", F.col("rank").cast("int"), "product_id", "events", "first.category_code", "first.brand")
+    return _with_first_row(_top_scoped(ev, "product_id", types, n), ev, ["category_code", "brand"])
 
 
 def top_categories(ev: DataFrame, n: int = 10, types: Sequence[str] = RANKED_TYPES) -> DataFrame:
     """Most frequent category ids per scope and event type, with the first code seen."""
-    counts = _scoped_counts(ev, "category_id", types, F.struct("category_code"))
-    top = top_n_per_group(counts, ["scope", "event_type"], [F.desc("events"), F.asc("category_id")], n)
-    return top.select("scope", "event_type", F.col("rank").cast("int"), "category_id", "events", "first.category_code")
+    return _with_first_row(_top_scoped(ev, "category_id", types, n), ev, ["category_code"])
 
 
 def top_brands(ev: DataFrame, n: int = 10, types: Sequence[str] = RANKED_TYPES) -> DataFrame:
     """Most frequent non-null brands per scope and event type; text compared exactly."""
-    counts = _scoped_counts(ev, "brand", types).where(F.col("brand").isNotNull())
-    top = top_n_per_group(counts, ["scope", "event_type"], [F.desc("events"), F.asc("brand")], n)
-    return top.select("scope", "event_type", F.col("rank").cast("int"), "brand", "events")
+    return _top_scoped(ev, "brand", types, n).drop("first_seq")
 
 
 def peak_hours(ev: DataFrame, n: int = 5, types: Sequence[str] = RANKED_TYPES) -> DataFrame:
