@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.tables import lookup, null_safe, store
+from cartlens.llm.tables import keep_named, lookup, store
 
 PREFIX_CHARS = 256
 # Bits of the candidate bitmap: 8 MB whatever the input. Groups that share a bit only cost a needless full hash.
@@ -85,12 +85,5 @@ def find_exact_copies(
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row left of every distinct text: that with the largest id, once if it is repeated."""
     text_key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    kept = (
-        find_exact_copies(docs, id_col, text_col, {"_text_key": text_key})
-        .where("kept")
-        .select(F.col(id_col).alias("_kept_id"), F.col("_text_key").alias("_kept_key"))
-        .distinct()
-    )
-    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_key.alias("text_key"))
-    same = null_safe(keyed, kept, [("id", "_kept_id"), ("text_key", "_kept_key")])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
+    kept = find_exact_copies(docs, id_col, text_col, {"_text_key": text_key}).where("kept")
+    return keep_named(docs, kept.select(F.col(id_col).alias("id"), F.col("_text_key").alias("text_key")), id_col, text_key)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.components import connected_components
 from cartlens.llm.gray_index import gray_rank, linked_classes
-from cartlens.llm.tables import lookup, null_safe, store
+from cartlens.llm.tables import keep_named, lookup, store
 
 HASH_SEED = 42
 # Hashes whose bits are counted at once.
 BIT_BLOCK = 1 << 16
-# Rows that one call of the index takes, a few times over at most, unless a key holds more than a thousandth of all rows.
+# Rows that one call of the index takes, a few times over at most.
 ROWS_PER_CALL = 50_000
 
 
@@ -75,11 +75,10 @@ def _links(fingerprints: DataFrame, distance: int) -> DataFrame:
             )
         ).alias("key"),
     )
-    # Keys over the limit are few by its definition: under (distance + 1) * 1000, so they can be broadcast.
-    limit = max(ROWS_PER_CALL, total // 1000)
-    sizes = keyed.groupBy("key").count().where("count > 1")
-    sizes = store(sizes, "block-sizes")
-    heavy = sizes.where(F.col("count") > limit).select("key", F.ceil(F.col("count") / limit).alias("parts"))
+    parts = F.ceil(F.col("count") / ROWS_PER_CALL)
+    heavy = store(keyed.groupBy("key").count().where(F.col("count") > ROWS_PER_CALL).withColumn("parts", parts), "crowded-blocks")
+    copies = heavy.agg(F.sum(F.col("count") * (F.col("parts") - 1))).first()[0] or 0
+    calls = 1 + ((distance + 1) * total + copies) // ROWS_PER_CALL
     # The rows of a heavy key are cut into parts, and each two parts meet in one cell.
     part = F.pmod(F.xxhash64("fp"), F.col("parts"))
     cells = F.transform(
@@ -87,10 +86,10 @@ def _links(fingerprints: DataFrame, distance: int) -> DataFrame:
         lambda other: F.xxhash64("key", F.least(part, other), F.greatest(part, other)),
     )
     dealt = (
-        keyed.join(F.broadcast(heavy), "key", "left")
+        lookup(keyed, heavy, "key", "count", ["fp"])
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .select("fp", F.explode(cells).alias("cell"))
-        .withColumn("call", F.pmod("cell", F.lit(1 + (distance + 1) * total // ROWS_PER_CALL)))
+        .withColumn("call", F.pmod("cell", F.lit(calls)))
     )
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
@@ -151,8 +150,6 @@ def drop_near_copies(
     Rows are told apart by id and text, so different texts may share an id or have none.
     """
     _, rooted = _rooted(docs, words_per_shingle, distance, id_col, text_col)
-    first = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first._id", "first._key")
+    first = rooted.groupBy("root").agg(F.min("first").alias("first"))
     text_key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_key.alias("text_key"))
-    same = null_safe(keyed, first, [("id", "_id"), ("text_key", "_key")])
-    return keyed.join(first, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
+    return keep_named(docs, first.select(F.col("first._id").alias("id"), F.col("first._key").alias("text_key")), id_col, text_key)

@@ -48,3 +48,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: lis
     )
     found = F.coalesce("_heavy", "_light")
     return joined.select(*[F.col(c) for c in rows.columns], *[found[c].alias(c) for c in values])
+
+
+def keep_named(docs: DataFrame, named: DataFrame, id_col: str, text_key: Column) -> DataFrame:
+    """Rows of ``docs`` whose id and ``text_key`` are in ``named (id, text_key)``, once where they repeat; ids may be null.
+
+    Both steps deal the rows by the same key, so texts are shuffled once.
+    """
+    # A struct is never null itself, and its null fields are equal to each other.
+    key = lambda name: F.struct(F.col(name).alias("id"), "text_key").alias("key")
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("named_id"), text_key.alias("text_key")).select("row", key("named_id"))
+    return keyed.join(named.select(key("id")), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
