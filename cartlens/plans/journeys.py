@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import journeys, sketches, visits
+from cartlens.operators import journeys, propensity, sketches, visits
 from cartlens.plans.analytics import CLEAN_EVENTS_SQL, events
 from cartlens.session import scratch_path
 
+# The last week of the log shows how good the predictions made at its start are.
+PREDICTION_DAY = dt.date(2025, 10, 25)
+
 
 def last_viewed_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price at which each buyer last viewed the product, to see whether price changes prompt buying."""
@@ -56,6 +61,11 @@ def category_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.category_interest(events(spark, data_dir))
 
 
+def predict_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers who have only browsed so far, with how likely they are to cart or buy in the coming week."""
+    return propensity.predict_conversion(events(spark, data_dir), PREDICTION_DAY)
+
+
 LAST_VIEWED_PRICE_SQL = CLEAN_EVENTS_SQL + """,
 seen AS (
   SELECT p.event_seq, v.event_time AS viewed_time, v.price AS viewed_price,
@@ -124,3 +134,11 @@ CATEGORY_INTEREST_SQL = CLEAN_EVENTS_SQL + """
 SELECT user_id, category_code, count(*) AS views,
        sum(pow(0.5, epoch(TIMESTAMP '2025-11-01 00:00:00' - event_time) / 604800.0)) AS interest
 FROM ev WHERE event_type = 'view' AND category_code IS NOT NULL GROUP BY user_id, category_code"""
+
+# Who is scored by predict_conversion, and whether they converted later.
+BROWSERS_SQL = CLEAN_EVENTS_SQL + """,
+u AS (
+  SELECT user_id, min(event_time) AS first_seen, min(event_time) FILTER (WHERE event_type IN ('cart', 'purchase')) AS conversion FROM ev GROUP BY user_id
+)
+SELECT user_id, conversion IS NOT NULL AS converted FROM u
+WHERE first_seen < TIMESTAMP '2025-10-25 00:00:00' AND (conversion IS NULL OR conversion >= TIMESTAMP '2025-10-25 00:00:00')"""
