@@ -32,7 +32,7 @@ from cartlens.functions.money import cents
 from cartlens.operators.cleaning import clean_events
 from cartlens.schema import CLEAN_EVENT_COLUMNS, CONVERSION_TYPES, EVENT_SCHEMA
 from cartlens.sources import csv_lines
-from cartlens.streaming.sinks import BatchUpsertSink, SplitBatchSink, latest_rows, read_batches
+from cartlens.streaming.sinks import BatchUpsertSink, SplitBatchSink, compact_upserts, current_rows, read_batches
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -172,7 +172,7 @@ def start_events_by_day(
 
 
 def read_events_by_day(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(read_batches(spark, out, DAILY_SCHEMA), ["date"])
+    return current_rows(spark, out, *REPORT_TABLES["events_by_day"])
 
 
 def hourly_user_updates(ev: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def start_hourly_active_users(
 
 def read_hourly_active_users(spark: SparkSession, out: str) -> DataFrame:
     """Per one-hour window: distinct active users, events, and exact purchase revenue (0 if none)."""
-    current = latest_rows(read_batches(spark, out, HOURLY_USER_SCHEMA), ["window_start", "user_id"])
+    current = current_rows(spark, out, *REPORT_TABLES["hourly_active_users"])
     return current.groupBy("window_start").agg(
         F.count("*").alias("active_users"),
         F.sum("events").alias("events"),
@@ -235,7 +235,7 @@ def start_session_summary(
 
 def read_session_summary(spark: SparkSession, out: str) -> DataFrame:
     """One row per session: owner (user of its lowest event_seq), span, counts, revenue, distinct products."""
-    current = latest_rows(read_batches(spark, out, SESSION_PRODUCT_SCHEMA), ["user_session", "product_id"])
+    current = current_rows(spark, out, *REPORT_TABLES["session_summary"])
     return current.groupBy("user_session").agg(
         F.min("first_row").getField("user_id").alias("user_id"),
         F.min("first_time").alias("first_time"),
@@ -255,6 +255,9 @@ def membership_updates(ev: DataFrame) -> DataFrame:
     return ev.groupBy("user_id").agg(F.coalesce(converted, F.lit(False)).alias("converted"))
 
 
+MEMBERSHIP_SCHEMA = "user_id bigint, converted boolean"
+
+
 def start_segment_membership(
     spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -263,7 +266,7 @@ def start_segment_membership(
 
 def read_segment_membership(spark: SparkSession, out: str) -> DataFrame:
     """One row per user seen so far: converted or not."""
-    return latest_rows(read_batches(spark, out, "user_id bigint, converted boolean"), ["user_id"])
+    return current_rows(spark, out, *REPORT_TABLES["segment_membership"])
 
 
 def cart_updates(ev: DataFrame) -> DataFrame:
@@ -294,9 +297,29 @@ def read_unbought_carts(spark: SparkSession, out: str, patience: dt.timedelta =
     The log's own clock decides, not the wall clock. A late purchase takes its
     cart off the list, and a late cart is judged like any other.
     """
-    current = latest_rows(read_batches(spark, out, CART_SCHEMA), ["user_id", "product_id"])
+    current = current_rows(spark, out, *REPORT_TABLES["unbought_carts"])
     now = current.agg(F.max("latest")).scalar()
     carts = current.select("user_id", "product_id", "purchases", F.explode("carts").alias("cart_time"))
     due = F.col("cart_time") + F.lit(patience)
     bought = F.exists("purchases", lambda at: at.between(F.col("cart_time"), due))
     return carts.where((due < now) & ~bought).select("user_id", "product_id", "cart_time")
+
+
+# ---------------------------------------------------------------------------
+# Upkeep
+# ---------------------------------------------------------------------------
+
+# Columns and keys of the tables behind the running reports.
+REPORT_TABLES = {
+    "events_by_day": (DAILY_SCHEMA, ["date"]),
+    "hourly_active_users": (HOURLY_USER_SCHEMA, ["window_start", "user_id"]),
+    "session_summary": (SESSION_PRODUCT_SCHEMA, ["user_session", "product_id"]),
+    "segment_membership": (MEMBERSHIP_SCHEMA, ["user_id"]),
+    "unbought_carts": (CART_SCHEMA, ["user_id", "product_id"]),
+}
+
+
+def compact_report(spark: SparkSession, out: str, report: str) -> int | None:
+    """Compact the output folder of a running report, so reading it does not slow down with every batch (see ``compact_upserts``)."""
+    schema, keys = REPORT_TABLES[report]
+    return compact_upserts(spark, out, schema, keys)

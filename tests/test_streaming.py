@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from cartlens.schema import EVENT_SCHEMA
-from cartlens.streaming import jobs
+from cartlens.streaming import jobs, sinks
 
 # Made-up events: (event_seq, event_time, event_type, product_id, category_id, category_code, brand, price, user_id, session)
 WAVE_1 = [
@@ -117,6 +117,42 @@ def test_unbought_carts_are_listed_after_a_day_and_corrected(spark):
         assert sorted(r.product_id for r in jobs.read_unbought_carts(spark, out).collect()) == listed
 
 
+def test_compaction_keeps_the_state_and_spares_reading_old_batches(spark):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir=os.environ.get('TMPDIR', '/tmp'))}/table"
+    schema, sink = "key int, n int", sinks.BatchUpsertSink(path)
+    # Made-up updates: in batch b, every key that b + 1 divides gets the value b; a null key is a key too.
+    expected = {}
+    assert sinks.compact_upserts(spark, path, schema, ["key"]) is None
+    for batch in range(7):
+        rows = [(k or None, batch) for k in range(12) if k % (batch + 1) == 0]
+        expected |= dict(rows)
+        sink(spark.createDataFrame(rows, schema), batch)
+        if batch in (0, 3, 4):
+            assert sinks.compact_upserts(spark, path, schema, ["key"]) == (None if batch == 0 else batch - 1)
+        assert dict(sinks.current_rows(spark, path, schema, ["key"]).collect()) == expected
+    # The newest batch may be written again after it was read, with the same rows in another order.
+    sink(spark.createDataFrame(rows[::-1], schema), 6)
+    assert dict(sinks.current_rows(spark, path, schema, ["key"]).collect()) == expected
+    # A snapshot that was cut off is not in the list of finished ones.
+    spark.createDataFrame([(1, -1, 9)], f"{schema}, batch_id bigint").write.parquet(f"{path}/{sinks.SNAPSHOTS}/broken")
+    current = sinks.current_rows(spark, path, schema, ["key"])
+    assert dict(current.collect()) == expected
+    # Whatever a covered batch holds is not read.
+    sink(spark.createDataFrame([(99, 99)], schema), 0)
+    assert dict(sinks.current_rows(spark, path, schema, ["key"]).collect()) == expected
+
+
+def test_a_compacted_report_goes_on_with_the_stream(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
+    landing, out, ck = f"{root}/landing", f"{root}/out", f"{root}/checkpoint"
+    jobs.use_rocksdb_state(spark)
+    for wave in (WAVE_1[:3], WAVE_1[3:], WAVE_2):
+        _land(spark, wave, landing)
+        jobs.drain(jobs.start_segment_membership(spark, landing, out, ck))
+        jobs.compact_report(spark, out, "segment_membership")
+    assert dict(jobs.read_segment_membership(spark, out).collect()) == {1: True, 2: True, 3: False, 4: False}
+
+
 def test_csv_ingest_takes_each_file_once(spark):
     root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
     landing, out, ck = f"{root}/landing", f"{root}/out", f"{root}/checkpoint"
