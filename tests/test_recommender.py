@@ -150,6 +150,19 @@ def test_equal_scores_are_served_in_product_order(spark, monkeypatch):
     assert got.groupby("user_code").product_code.apply(list).to_dict() == want
 
 
+def test_users_meet_only_products_that_can_be_among_their_best(spark, monkeypatch):
+    # Made-up factors that get shorter: the first ten products outdo all later ones.
+    monkeypatch.setattr(serving, "PRODUCTS_PER_BLOCK", 10)
+    met, meet = [], serving._best_in_bands
+    monkeypatch.setattr(serving, "_best_in_bands", lambda asked, *rest: met.append(asked.count()) or meet(asked, *rest))
+    model = _Factors(spark, {u: [1.0, 0.1 * u] for u in range(6)}, {p: [8.0 / (1 + p), 0.0] for p in range(100)})
+    history = spark.createDataFrame([(u, 0) for u in range(5)] + [(5, p) for p in range(8)], "user_code int, product_code int")
+    got = serving.recommend_unseen(model, history, 3).toPandas().sort_values(["user_code", "rank"])
+    assert got.groupby("user_code").product_code.apply(list).to_dict() == {u: [1, 2, 3] for u in range(5)} | {5: [8, 9, 10]}
+    # The last user has seen most of the first ten, and so looks for a third product in all nine other bands.
+    assert met == [6, 9]
+
+
 def test_factors_do_not_depend_on_session_settings(spark, coded):
     pairs = coded.where(F.col("segment") == "converted")
     settings, usual, fits = AlsSettings(factors=4, alpha=4.0, iterations=3, blocks=3), spark.conf.get("spark.sql.shuffle.partitions"), []
