@@ -121,6 +121,17 @@ def test_explanations_add_up_to_the_model_score(fitted, monkeypatch, long_histor
         assert part.contribution.sum() == pytest.approx(score, rel=1e-3, abs=1e-4)
 
 
+def test_ordinary_histories_are_explained_without_storing_solutions(fitted, monkeypatch):
+    pairs, model, _, _ = fitted
+    names, store = [], user_solutions.stored
+    monkeypatch.setattr(user_solutions, "stored", lambda df, name: names.append(name) or store(df, name))
+    history = pairs.select("user_code", "product_code", F.col("view_ratio").alias("weight"))
+    targets = serving.recommend_unseen(model, history, 2).select("user_code", "product_code")
+    explained = user_solutions.explain_scores(history, targets, model.itemFactors, 4.0, 0.01, top=1)
+    assert explained.count() == targets.count()
+    assert names == ["known-histories"]
+
+
 @pytest.mark.parametrize("long_history", [4096, 3])
 def test_vectors_of_known_users_equal_the_fitted_ones(fitted, monkeypatch, long_history):
     monkeypatch.setattr(user_solutions, "LONG_HISTORY", long_history)
