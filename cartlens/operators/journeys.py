@@ -31,16 +31,27 @@ def visits_by_inactivity(ev: DataFrame, pause: dt.timedelta = VISIT_PAUSE) -> Da
     ``given_sessions`` counts the session ids of a visit, ``split_sessions``
     those of them that occur in another visit too.
     """
-    # Repeated rows and busy seconds of one session shrink to one row before anything is ordered.
-    moments = stored(ev.groupBy("user_id", "date", "event_time", "user_session").agg(F.count("*").alias("events")), "busy-seconds")
-    times = carry_forward(moments.select("user_id", "date", "event_time").distinct(), ["user_id"], "date", ["event_time"], "event_time", "previous")
-    begins = F.col("previous").isNull() | (F.col("event_time") - F.col("previous") >= F.lit(pause))
-    times = times.withColumn("begin", F.when(begins, F.col("event_time"))).drop("previous")
-    times = carry_forward(times, ["user_id"], "date", ["event_time"], "begin", "running")
-    starts = times.select("user_id", "event_time", F.coalesce("begin", "running").alias("visit_start"))
-
-    parts = moments.join(starts, ["user_id", "event_time"]).groupBy("user_id", "visit_start", "user_session").agg(
-        F.max("event_time").alias("visit_end"), F.sum("events").alias("events")
+    # The log is dealt once, by user and day. What leaves a day is a row for each session of each of its visits.
+    of_day, so_far = Window.partitionBy("user_id", "date").orderBy("event_time"), (Window.unboundedPreceding, 0)
+    times = ev.where(F.col("user_id").isNotNull()).select("user_id", "date", "event_time", "user_session").repartition("user_id", "date")
+    times = times.withColumn("previous", F.lag("event_time").over(of_day))
+    times = times.withColumn("begin", F.when(F.col("event_time") - F.col("previous") >= F.lit(pause), F.col("event_time")))
+    times = times.withColumn("begin", F.last("begin", True).over(of_day.rowsBetween(*so_far)))
+    pieces = times.groupBy("user_id", "date", "begin", "user_session").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("events")
+    )
+    pieces = stored(pieces, "visits-by-day")
+
+    # A day's first visit may have begun on an earlier day.
+    days = pieces.groupBy("user_id", "date").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("begin").alias("latest"))
+    by_day = Window.partitionBy("user_id").orderBy("date")
+    idle = F.col("first") - F.lag("last").over(by_day)
+    days = days.withColumn("opening", F.when(idle.isNull() | (idle >= F.lit(pause)), F.col("first")))
+    carried = F.last(F.coalesce("latest", "opening"), True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select("user_id", "date", F.coalesce("opening", carried).alias("day_start"))
+
+    parts = pieces.join(days, ["user_id", "date"]).groupBy("user_id", F.coalesce("begin", "day_start").alias("visit_start"), "user_session").agg(
+        F.max("last").alias("visit_end"), F.sum("events").alias("events")
     )
     split = parts.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(F.count("*").alias("visits")).where("visits > 1")
     return parts.join(split, "user_session", "left").groupBy("user_id", "visit_start").agg(

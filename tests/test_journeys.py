@@ -40,6 +40,20 @@ def test_an_empty_log_gives_an_empty_report(spark, data_root, monkeypatch, name)
     assert getattr(J, name)(spark, "").collect() == []
 
 
+def test_visits_over_midnights_store_one_row_a_day_and_session(spark, monkeypatch):
+    # Made up for the test: one visit of three days without a pause, then one after exactly half an hour.
+    start = dt.datetime(2025, 10, 1, 12)
+    times = [start + dt.timedelta(minutes=10 * i) for i in range(300)]
+    times += [times[-1], times[-1] + dt.timedelta(minutes=30)]
+    rows = [(1, t.date(), t, "a" if t < times[-1] else "b") for t in times]
+    kept = []
+    monkeypatch.setattr(journeys, "stored", lambda df, name: kept.append(df.count()) or df)
+    ev = spark.createDataFrame(rows, "user_id bigint, date date, event_time timestamp_ntz, user_session string")
+    found = sorted(tuple(r) for r in journeys.visits_by_inactivity(ev).collect())
+    assert found == [(1, start, times[-2], 301, 1, 0), (1, times[-1], times[-1], 1, 1, 0)]
+    assert kept == [4]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_range_visitors_are_close_to_exact(spark, data_root, scale):
     data_dir = os.path.join(data_root, scale)
