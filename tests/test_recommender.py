@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -188,6 +190,19 @@ def test_factors_do_not_depend_on_session_settings(spark, coded):
         assert features == pytest.approx(fits[1][code], rel=1e-3, abs=1e-5)
 
 
+def test_a_fit_leaves_few_shuffle_files(spark, fitted):
+    pairs = fitted[0]
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"/shuffle_(\d+)_", disk.getAllFiles().mkString(" ")))
+    before = shuffles()
+    fit_als(pairs, AlsSettings(factors=2, alpha=4.0, iterations=9))
+    deadline = time.monotonic() + 20
+    # Every iteration shuffles twice. Files are removed in the background.
+    while len(left := shuffles() - before) > 8 and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert len(left) <= 8
+
+
 def test_hit_and_precision_of_a_worked_case(spark):
     # Made-up: user 1 is drawn twice and has one of two served products hidden, user 2 has none.
     recs = spark.createDataFrame([("s", 1, 1, 10), ("s", 1, 2, 11), ("s", 2, 1, 10)], "segment string, user_id bigint, rank int, product_id bigint")
