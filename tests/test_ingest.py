@@ -128,6 +128,15 @@ def test_narrowing_and_slices_match_sql(spark, data_root, scale):
     assert_same_rows(I.split_event_log(spark, data_dir), I.FOUR_WAY_SLICES_SQL, data_dir)
 
 
+def test_narrowing_audit_carries_every_value_once(spark):
+    table = spark.createDataFrame([(1, 0.1), (2**32 + 1, 0.1), (2**32 + 1, 0.1 + 1e-12), (None, None)], "code bigint, price double")
+    audit = compact.downcast_audit(table)
+    assert sorted(tuple(r) for r in audit.collect()) == [("code", 2, 1, 2), ("price", 2, 1, 0)]
+    assert sorted(tuple(r) for r in compact.downcast_audit(table.limit(0)).collect()) == [("code", 0, 0, 0), ("price", 0, 0, 0)]
+    # Counting distinct values column by column would copy every row twice for each column.
+    assert "Expand" not in audit._jdf.queryExecution().toString()
+
+
 def test_delivered_files_get_physical_line_numbers(spark, tmp_path):
     # Made-up delivery: two files, one with CRLF endings and a blank line.
     (tmp_path / "a.csv").write_text(HEADER + "\r\nx1\r\n\r\nx2\r\n")
