@@ -32,8 +32,17 @@ def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def rows_to_add(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Delivered events, each as many times as the delivery holds it more often than ``stored``; prices are compared in cents."""
-    # Only stored rows of a delivered user and time can be the same event. A delivery is small next to the log.
-    relevant = stored.join(delivered.select("user_id", "event_time").distinct(), ["user_id", "event_time"], "left_semi")
-    lacking = _sides(delivered, relevant, cents(F.col("price"))).where("delivered_rows > stored_rows")
-    return lacking.select(*CSV_FIELDS, F.explode(F.sequence(F.lit(1), F.col("delivered_rows") - F.col("stored_rows"))).alias("_copy")).drop("_copy")
+    """Delivered events, each as many times as the delivery holds it more often than ``stored``; prices are compared in cents.
+
+    Stored rows travel as digests of their fields, which are much shorter.
+    """
+    others = [c for c in CSV_FIELDS if c != "price"]
+    # JSON names the fields that it holds, so a null is told from any value.
+    digest = lambda price: F.unhex(F.md5(F.to_json(F.struct(*others, price.alias("cents"))))).alias("event")
+    wanted = delivered.groupBy(*others, cents(F.col("price")).alias("cents")).agg(F.min("price").alias("price"), F.count("*").alias("delivered_rows"))
+    wanted = wanted.withColumn("event", digest(F.col("cents")))
+    held = stored.select(digest(cents(F.col("price")))).join(wanted.select("event"), "event", "left_semi")
+    held = held.groupBy("event").agg(F.count("*").alias("stored_rows"))
+    lacking = F.col("delivered_rows") - F.coalesce("stored_rows", F.lit(0))
+    missing = wanted.join(held, "event", "left").withColumn("lacking", lacking).where("lacking > 0")
+    return missing.select(*CSV_FIELDS, F.explode(F.sequence(F.lit(1), F.col("lacking"))).alias("_copy")).drop("_copy")

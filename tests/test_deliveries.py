@@ -12,7 +12,7 @@ from cartlens.operators.cleaning import clean_events
 from cartlens.plans import deliveries, ingest
 from cartlens.schema import CSV_FIELDS, EVENT_SCHEMA
 from cartlens.session import load_table, scratch_path
-from cartlens.sources.reconcile import reconcile
+from cartlens.sources.reconcile import reconcile, rows_to_add
 
 PRICE = CSV_FIELDS.index("price")
 
@@ -71,3 +71,13 @@ def test_a_delivery_is_added_once(spark, data_root, scale, tmp_path):
 
     assert deliveries.load_delivery(spark, root, log_path).collect() == []
     assert spark.read.parquet(f"{log_path}/added").count() == wanted.total()
+
+
+def test_a_stored_event_without_a_user_is_not_added_again(spark):
+    # Made-up events; the second differs only in which of two fields is missing.
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA if f.name in CSV_FIELDS)
+    row = {"event_time": "2025-10-07 12:00:00 UTC", "event_type": "view", "product_id": 1, "category_id": 2, "category_code": "a", "brand": None, "price": 1.004, "user_id": None, "user_session": "s"}
+    other = row | {"category_code": None, "brand": "a"}
+    table = lambda *rows: spark.createDataFrame([tuple(r[f.name] for f in EVENT_SCHEMA if f.name in CSV_FIELDS) for r in rows], columns)
+    added = rows_to_add(table(row, other, other), table(row | {"price": 1.0}))
+    assert [r.brand for r in added.collect()] == ["a", "a"]
