@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.money import cents
 from cartlens.functions.ranking import top_n_per_group
 from cartlens.operators.metrics import step_conversion
+from cartlens.session import shuffle_partitions
 
 # A session with more products is joined in parts of about this many.
 PRODUCTS_PER_PART = 512
@@ -96,16 +97,19 @@ def products_viewed_together(ev: DataFrame, n: int = 10) -> DataFrame:
     """``product_id, rank, other_product_id, sessions``: the ``n`` products most often viewed in the same sessions.
 
     Each pair of products is counted once, lower id first, and listed under both
-    afterwards.  The products of a very long session are dealt into parts, each
-    of which meets all of the session's products in a task of its own.
+    afterwards.  A session travels once, as the list of its products.  That of a
+    very long one is copied to several tasks, each of which pairs a part of the
+    products with all higher ones.
     """
-    seen = ev.where((F.col("event_type") == "view") & F.col("user_session").isNotNull()).select("user_session", "product_id").distinct()
-    parts = seen.groupBy("user_session").agg((F.floor(F.count("*") / PRODUCTS_PER_PART) + 1).alias("parts")).where(F.col("parts") > 1)
-    seen = seen.join(parts, "user_session", "left").fillna(1, ["parts"])
-    lower = seen.select("user_session", F.pmod(F.xxhash64("product_id"), "parts").alias("part"), F.col("product_id").alias("a"))
-    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")
-    higher = seen.select("user_session", every_part, F.col("product_id").alias("b"))
-    pairs = lower.join(higher, ["user_session", "part"]).where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("sessions"))
+    views = ev.where((F.col("event_type") == "view") & F.col("user_session").isNotNull())
+    seen = views.groupBy("user_session").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    seen = seen.withColumn("parts", F.floor(F.size("products") / PRODUCTS_PER_PART) + 1)
+    short = seen.where("parts = 1").withColumn("part", F.lit(0).cast("bigint"))
+    long = seen.where("parts > 1").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    dealt = short.unionByName(long.repartition(shuffle_partitions(ev.sparkSession), "user_session", "part"))
+    lower = dealt.select("products", "parts", "part", F.posexplode("products").alias("at", "a")).where("at % parts = part")
+    higher = F.slice("products", F.col("at") + 2, F.size("products"))
+    pairs = lower.select("a", F.explode(higher).alias("b")).groupBy("a", "b").agg(F.count("*").alias("sessions"))
     both = F.array(*[F.struct(F.col(x).alias("product_id"), F.col(y).alias("other_product_id")) for x, y in ("ab", "ba")])
     listed = pairs.select(F.inline(both), "sessions")
     top = top_n_per_group(listed, ["product_id"], [F.desc("sessions"), F.asc("other_product_id")], n)

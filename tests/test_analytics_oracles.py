@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens.operators import metrics, visits
 from cartlens.plans import analytics as A
@@ -100,3 +101,19 @@ def test_long_sessions_are_joined_in_parts(spark, data_root, monkeypatch):
     monkeypatch.setattr(visits, "PRODUCTS_PER_PART", 3)
     data_dir = os.path.join(data_root, "odd")
     assert_same_rows(V.products_viewed_together(spark, data_dir), V.VIEWED_TOGETHER_SQL, data_dir)
+
+
+def test_sessions_are_gathered_from_one_pass_over_the_log(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(product):
+        rows_read.add(1)
+        return product
+
+    # A made-up log of two sessions.
+    log = spark.createDataFrame([("s", 1), ("s", 2), ("t", 1), ("t", 2), ("t", 3)], "user_session string, id bigint")
+    log = log.select(F.lit("view").alias("event_type"), "user_session", counted("id").alias("product_id"))
+    found = {tuple(r) for r in visits.products_viewed_together(log).collect()}
+    assert found == {(1, 1, 2, 2), (1, 2, 3, 1), (2, 1, 1, 2), (2, 2, 3, 1), (3, 1, 1, 1), (3, 2, 2, 1)}
+    assert rows_read.value == 5
