@@ -53,6 +53,14 @@ def test_eval_sample_draws_pairs_by_hash(coded):
         assert mine.user_id.tolist() == want
 
 
+def test_split_and_sample_number_users_not_pairs(coded, monkeypatch):
+    numbered, number = [], evaluation.global_row_number
+    monkeypatch.setattr(evaluation, "global_row_number", lambda df, *args, **kwargs: numbered.append(df.count()) or number(df, *args, **kwargs))
+    evaluation.holdout_split(coded).count()
+    evaluation.sample_eval_users(coded).count()
+    assert numbered == [coded.select("segment", "user_id").distinct().count()]
+
+
 def _popularity_brute(src: pd.DataFrame, n: int) -> set[tuple]:
     out = set()
     for seg, part in src.groupby("segment"):
