@@ -184,6 +184,26 @@ def test_users_meet_only_products_that_can_be_among_their_best(spark, monkeypatc
     assert met == [6, 9]
 
 
+def test_a_block_holds_many_products_and_serves_the_best_of_them(spark, monkeypatch):
+    # Made-up factors of like lengths, so that every user can reach every product.
+    monkeypatch.setattr(serving, "PRODUCTS_AT_ONCE", 3000)
+    met, meet = [], serving._best_in_bands
+    monkeypatch.setattr(serving, "_best_in_bands", lambda asked, *rest: met.append(asked.count()) or meet(asked, *rest))
+    rng = np.random.default_rng(7)
+    y, x = rng.normal(size=(20000, 4)).round(2), rng.normal(size=(5, 4)).round(2)
+    y *= rng.uniform(0.9, 1.1, size=(len(y), 1)) / np.linalg.norm(y, axis=1, keepdims=True)
+    model = _Factors(spark, dict(enumerate(x.tolist())), dict(enumerate(y.tolist())))
+    scores = (x.astype(np.float32).astype(np.float64) @ y.astype(np.float32).astype(np.float64).T).astype(np.float32)
+    seen = [(u, int(p)) for u in range(5) for p in np.argsort(-scores[u])[: 2 * u + 1]]
+    got = serving.recommend_unseen(model, spark.createDataFrame(seen, "user_code int, product_code int"), 10).toPandas().sort_values(["user_code", "rank"])
+    for user, product in seen:
+        scores[user, product] = -np.inf
+    want = {u: np.lexsort((np.arange(len(y)), -scores[u]))[:10].tolist() for u in range(5)}
+    assert got.groupby("user_code").product_code.apply(list).to_dict() == want
+    # Nobody is sent to a second block.
+    assert met == [5, 0]
+
+
 def test_factors_do_not_depend_on_session_settings(spark, coded):
     pairs = coded.where(F.col("segment") == "converted")
     settings, usual, fits = AlsSettings(factors=4, alpha=4.0, iterations=3, blocks=3), spark.conf.get("spark.sql.shuffle.partitions"), []
