@@ -7,6 +7,7 @@ import math
 import os
 import re
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.plans import recommender
-from cartlens.recommend import evaluation, serving, tuning, user_solutions
+from cartlens.recommend import als, evaluation, serving, tuning, user_solutions
 from cartlens.recommend.als import AlsSettings, fit_als
 
 
@@ -231,6 +232,31 @@ def test_a_fit_leaves_few_shuffle_files(spark, fitted):
     assert len(left) <= 8
 
 
+def test_a_running_fit_frees_the_shuffle_files_of_past_iterations(spark, fitted, monkeypatch):
+    monkeypatch.setattr(als, "CLEANING_INTERVAL", 0.2)
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"/shuffle_(\d+)_", disk.getAllFiles().mkString(" ")))
+    before, held = shuffles(), 0
+    with ThreadPoolExecutor(1) as pool:
+        fit = pool.submit(fit_als, fitted[0], AlsSettings(factors=2, alpha=4.0, iterations=60))
+        while not fit.done():
+            held = max(held, len(shuffles() - before))
+            time.sleep(0.05)
+        fit.result()
+    assert 0 < held < 40
+
+
+def test_fits_are_scored_on_the_pairs_of_sampled_users_alone(coded, monkeypatch):
+    monkeypatch.setattr(recommender, "EVAL_DRAWS", 5)
+    histories, serve = [], serving.recommend_unseen
+    monkeypatch.setattr(serving, "recommend_unseen", lambda model, history, *rest: histories.append(history) or serve(model, history, *rest))
+    scored = recommender._SegmentEvaluation(coded, "converted")
+    assert scored.hit(AlsSettings(factors=2, alpha=4.0, iterations=2)) >= 0
+    drawn = {r["user_id"] for r in scored.sample.collect()}
+    train = scored.train.where(F.col("user_id").isin(drawn)).select("user_code", "product_code")
+    assert sorted(histories[0].collect()) == sorted(train.collect())
+
+
 def test_hit_and_precision_of_a_worked_case(spark):
     # Made-up: user 1 is drawn twice and has one of two served products hidden, user 2 has none.
     recs = spark.createDataFrame([("s", 1, 1, 10), ("s", 1, 2, 11), ("s", 2, 1, 10)], "segment string, user_id bigint, rank int, product_id bigint")
